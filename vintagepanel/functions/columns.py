@@ -121,3 +121,9 @@ def over_length(text: Column, limit: int) -> Column:
 def rate_overflows(rate: Column) -> Column:
     """True when a floating rate cannot be stored as ``DECIMAL(10,6)``."""
     return F.abs(rate) >= F.lit(S.RATE_OVERFLOW_AT)
+
+
+def exact_mean(rate: Column, places: int = 2, type_name: str = "decimal(10,2)") -> Column:
+    """Aggregate: mean of a ``DECIMAL(10,6)`` column, rounded exactly once."""
+    total = F.sum(micro_units(rate))
+    return decimal_mean(total, F.count(rate), places, type_name)

@@ -34,51 +34,52 @@ from vintagepanel.functions import columns as C
 _BUCKET = "__rate_bucket"
 
 
-def rate_counts(panel: DataFrame, year: str = "year", rate: str = S.RATE) -> DataFrame:
-    """Rows and exact sums per ``(year, rate)`` among non-null rates."""
+def value_counts(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Rows per ``(group..., value)`` among non-null values, with the bucket."""
     return (
-        panel.where(F.col(rate).isNotNull())
-        .groupBy(year, rate)
+        df.where(F.col(value).isNotNull())
+        .groupBy(*group, value)
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn(_BUCKET, F.floor(F.col(rate)))
+        .withColumn(_BUCKET, F.floor(F.col(value)))
     )
 
 
-def rate_positions(panel: DataFrame, year: str = "year", rate: str = S.RATE) -> DataFrame:
-    """Per ``(year, rate)``: rows strictly below and above, year totals.
+def value_positions(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Per ``(group..., value)``: rows strictly below and above, group totals.
 
-    Output columns: ``year, rate, n, lower, higher, year_n, year_micro``
-    where ``year_micro`` is the exact sum of the year's rates in
-    millionths.
+    Output columns: ``group..., value, n, lower, higher, year_n,
+    year_micro`` where ``year_n`` counts the group's non-null values and
+    ``year_micro`` is their exact sum in millionths (``value`` is a
+    decimal with at most six places).
     """
-    counts = rate_counts(panel, year, rate)
-    micro = C.micro_units(F.col(rate)) * F.col("n")
+    counts = value_counts(df, group, value)
+    micro = C.micro_units(F.col(value)) * F.col("n")
 
-    buckets = counts.groupBy(year, _BUCKET).agg(
+    buckets = counts.groupBy(*group, _BUCKET).agg(
         F.sum("n").alias("bucket_n"), F.sum(micro).alias("bucket_micro")
     )
-    by_year = Window.partitionBy(year)
-    below_bucket = Window.partitionBy(year).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    whole_group = Window.partitionBy(*group)
+    below_bucket = Window.partitionBy(*group).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(
-        year,
+        *group,
         _BUCKET,
         F.coalesce(F.sum("bucket_n").over(below_bucket), F.lit(0)).alias("below_bucket"),
-        F.sum("bucket_n").over(by_year).alias("year_n"),
-        F.sum("bucket_micro").over(by_year).alias("year_micro"),
+        F.sum("bucket_n").over(whole_group).alias("year_n"),
+        F.sum("bucket_micro").over(whole_group).alias("year_micro"),
     )
 
-    below_rate = Window.partitionBy(year, _BUCKET).orderBy(rate).rowsBetween(Window.unboundedPreceding, -1)
+    below_value = Window.partitionBy(*group, _BUCKET).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     within = counts.select(
-        year,
-        rate,
+        *group,
+        value,
         _BUCKET,
         "n",
-        F.coalesce(F.sum("n").over(below_rate), F.lit(0)).alias("below_in_bucket"),
+        F.coalesce(F.sum("n").over(below_value), F.lit(0)).alias("below_in_bucket"),
     )
     lower = F.col("below_bucket") + F.col("below_in_bucket")
-    return within.join(buckets, [year, _BUCKET]).select(
-        year,
-        rate,
+    return within.join(buckets, [*group, _BUCKET]).select(
+        *group,
+        value,
         "n",
         lower.alias("lower"),
         (F.col("year_n") - lower - F.col("n")).alias("higher"),
@@ -87,6 +88,11 @@ def rate_positions(panel: DataFrame, year: str = "year", rate: str = S.RATE) ->
     )
 
 
+def rate_positions(panel: DataFrame, year: str = "year", rate: str = S.RATE) -> DataFrame:
+    """:func:`value_positions` of the rate within each year."""
+    return value_positions(panel, [year], rate)
+
+
 def year_totals(panel: DataFrame, year: str = "year", rate: str = S.RATE) -> DataFrame:
     """Per year: number of non-null rates and their exact sum in millionths."""
     return (

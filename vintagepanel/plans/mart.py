@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
+from vintagepanel.functions import columns as C
 from vintagepanel.operators.series import with_labels, with_previous
 from vintagepanel.operators.versions import latest_version
 from vintagepanel.operators.yearstats import with_year_statistics
@@ -48,8 +49,7 @@ def build_mart(
         # The yearly statistics read the panel twice (counts, then the join
         # back); a reliable checkpoint keeps the history scanned and
         # shuffled once and survives a lost executor.
-        checkpoint_root(history.sparkSession)
-        panel = panel.checkpoint(eager=True)
+        panel = _checkpointed(panel)
     return with_year_statistics(panel).select(*S.MART_BUSINESS_COLUMNS)
 
 
@@ -58,3 +58,55 @@ def previous_rate(history: DataFrame) -> DataFrame:
     return newest_with_previous(history).select(
         "entity", "year", S.RATE, F.col("prev_rate").alias("prev_year_rate")
     )
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def newest_with_year_statistics(history: DataFrame) -> DataFrame:
+    """Newest versions with published yearly mean, deviation, rank, percentile."""
+    newest = _checkpointed(latest_version(history))
+    return with_year_statistics(newest)
+
+
+def year_mean(history: DataFrame) -> DataFrame:
+    """Newest versions with the unweighted mean rate of their year (2 dp)."""
+    return newest_with_year_statistics(history).select("entity", "year", S.RATE, "global_avg_year")
+
+
+def mean_deviation(history: DataFrame) -> DataFrame:
+    """Newest versions with their distance from the year's exact mean (2 dp)."""
+    return newest_with_year_statistics(history).select("entity", "year", S.RATE, "diff_from_global_avg")
+
+
+def year_rank(history: DataFrame) -> DataFrame:
+    """Newest versions ranked within their year, highest rate first."""
+    return newest_with_year_statistics(history).select("entity", "year", S.RATE, "rank_by_year")
+
+
+def year_percentile(history: DataFrame) -> DataFrame:
+    """Newest versions with their percent rank within the year (3 dp)."""
+    return newest_with_year_statistics(history).select("entity", "year", S.RATE, "percentile_by_year")
+
+
+def rate_band(history: DataFrame) -> DataFrame:
+    """Newest versions with their rate band."""
+    newest = latest_version(history)
+    return newest.select("entity", "year", S.RATE, C.band(F.col(S.RATE)).alias("unemployment_category"))
+
+
+def trend_label(history: DataFrame) -> DataFrame:
+    """Newest versions labelled against the previous observed year."""
+    rows = newest_with_previous(history)
+    return rows.select(
+        "entity", "year", S.RATE, C.trend(F.col(S.RATE), F.col("prev_rate")).alias("trend_direction")
+    )
+
+
+def rate_change(history: DataFrame) -> DataFrame:
+    """Newest versions with the change from the previous observed year (2 dp)."""
+    rows = newest_with_previous(history)
+    change = C.change(F.col(S.RATE), F.col("prev_rate")).cast(S.METRIC)
+    return rows.select("entity", "year", S.RATE, change.alias("year_over_year_change"))
