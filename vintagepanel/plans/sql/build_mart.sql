@@ -1,7 +1,6 @@
--- Mart rows from the whole history: newest non-null version per
--- (entity, year), previous observed rate, yearly mean, deviation, rank,
--- percent rank, band and trend. Means are computed on exact integers
--- (rates in millionths) and rounded once, half away from zero.
+-- Mart rows from the whole history: newest non-null version per (entity, year),
+-- previous observed rate, exact yearly mean and deviation, rank, percent rank,
+-- band and trend; every decimal rounded once, half away from zero.
 WITH newest AS (
     SELECT entity, code, year, unemployment_rate, load_date AS source_load_date
     FROM (
@@ -10,7 +9,7 @@ WITH newest AS (
         WHERE unemployment_rate IS NOT NULL
     ) WHERE rn = 1
 ),
-figures AS (
+stats AS (
     SELECT n.*,
            lag(unemployment_rate) OVER (PARTITION BY entity ORDER BY year) AS prev,
            CAST(unemployment_rate * 1000000 AS HUGEINT) AS micro,
@@ -19,15 +18,6 @@ figures AS (
            rank() OVER (PARTITION BY year ORDER BY unemployment_rate DESC) AS rank_desc,
            rank() OVER (PARTITION BY year ORDER BY unemployment_rate) - 1 AS lower
     FROM newest n
-),
-rounded AS (
-    SELECT *,
-           (2 * abs(year_micro) + year_n * 10000) // (2 * year_n * 10000) * sign(year_micro) AS mean_cents,
-           (2 * abs(micro * year_n - year_micro) + year_n * 10000) // (2 * year_n * 10000)
-               * sign(micro * year_n - year_micro) AS diff_cents,
-           CASE WHEN year_n <= 1 THEN 0
-                ELSE (2 * lower * 1000 + (year_n - 1)) // (2 * (year_n - 1)) END AS pct_units
-    FROM figures
 )
 SELECT entity, code, year, unemployment_rate, source_load_date,
        CASE WHEN unemployment_rate < 4 THEN 'Very Low'
@@ -41,8 +31,8 @@ SELECT entity, code, year, unemployment_rate, source_load_date,
             WHEN unemployment_rate < prev THEN 'Improving'
             WHEN unemployment_rate > prev THEN 'Worsening'
             ELSE 'Stable' END AS trend_direction,
-       CAST(CAST(mean_cents AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2)) AS global_avg_year,
-       CAST(CAST(diff_cents AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2)) AS diff_from_global_avg,
+       CASE WHEN year_n > 0 THEN CAST(CAST(((2 * abs(year_micro) + year_n * 10000) // (2 * year_n * 10000)) * sign(year_micro) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2)) END AS global_avg_year,
+       CAST(CAST(((2 * abs(micro * year_n - year_micro) + year_n * 10000) // (2 * year_n * 10000)) * sign(micro * year_n - year_micro) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2)) AS diff_from_global_avg,
        CAST(rank_desc AS INTEGER) AS rank_by_year,
-       CAST(CAST(pct_units AS DECIMAL(38,0)) * 0.001 AS DECIMAL(5,3)) AS percentile_by_year
-FROM rounded
+       CAST(CAST(CASE WHEN year_n <= 1 THEN 0 ELSE (2 * lower * 1000 + (year_n - 1)) // (2 * (year_n - 1)) END AS DECIMAL(38,0)) * 0.001 AS DECIMAL(5,3)) AS percentile_by_year
+FROM stats
