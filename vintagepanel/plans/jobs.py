@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
-from vintagepanel.operators.checks import violation_counts
+from vintagepanel.operators.checks import release_gate, violation_counts
 from vintagepanel.operators.conform import cast_to_history, conform, drop_missing_year, stamp_created
 from vintagepanel.operators.profiles import entity_stats, extract_profile, latest_rates, load_counts
 from vintagepanel.plans.mart import build_mart
@@ -223,26 +223,58 @@ def _done(spark: SparkSession, folder: str) -> bool:
 
 
 def rebuild_history(
-    spark: SparkSession, wh: Warehouse, snapshot_root: str, run_time: dt.datetime | None = None
-) -> tuple[DataFrame, list[LoadResult]]:
-    """Reload every landed snapshot in date order into the history.
-
-    Each finished release leaves a marker under ``_progress/rebuild``; a
-    rerun skips releases already reloaded, so it resumes where a failed run
-    stopped and yields the same table.
+    spark: SparkSession,
+    wh: Warehouse,
+    snapshot_root: str,
+    run_time: dt.datetime | None = None,
+    releases_per_pass: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Reload every landed snapshot into the history, as after a lost warehouse.
+
+    Releases are taken in date order, ``releases_per_pass`` at a time (all
+    at once by default). A pass validates its releases with one
+    aggregation, writes every valid one with a single dynamic-partition
+    write (each release replaces only its own date) and then leaves a
+    marker per release under ``_progress/rebuild``. A rerun skips marked
+    releases, so it resumes where a failed run stopped and yields the
+    same table. Returns the history and one row per handled release.
     """
-    results = []
     marker_root = wh.progress("rebuild")
     if not files.exists(spark, wh.history):
         tables.create_history(spark.createDataFrame([], S.HISTORY_SCHEMA), wh.history)
-    for day in snap.snapshot_dates(spark, snapshot_root):
-        marker = f"{marker_root}/load_date={day}"
-        if _done(spark, marker):
-            continue
-        raw = snap.read_snapshot(spark, snapshot_root, day)
-        result = load_release(spark, wh, raw, day, run_time)
-        results.append(result)
-        spark.createDataFrame([(day, result.valid, result.rows)], "load_date string, valid boolean, rows bigint").write.mode(
-            "errorifexists"
-        ).parquet(marker)
-    return tables.read_history(spark, wh.history), results
+    pending = [d for d in snap.snapshot_dates(spark, snapshot_root) if not _done(spark, f"{marker_root}/load_date={d}")]
+    step = releases_per_pass or max(len(pending), 1)
+    stamp = run_time or utc_now()
+    for start in range(0, len(pending), step):
+        chunk = pending[start : start + step]
+        landed = snap.read_snapshots(spark, snapshot_root).where(F.col("load_date").isin(chunk))
+        rows = drop_missing_year(conform(landed))
+        # One row per release of this pass.
+        verdicts = {r["load_date"]: r for r in release_gate(rows, S.RATE).collect()}
+        valid = [d for d in chunk if d in verdicts and verdicts[d]["valid"]]
+        if valid:
+            typed = stamp_created(cast_to_history(rows.where(F.col("load_date").isin(valid))), stamp)
+            (
+                typed.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("load_date")
+                .parquet(wh.history)
+            )
+        for day in chunk:
+            verdict = verdicts.get(day)
+            ok = day in valid or verdict is None
+            loaded = int(verdict["rows"]) if verdict is not None and ok else 0
+            spark.createDataFrame([(day, ok, loaded)], REBUILD_PROGRESS).write.mode("errorifexists").parquet(
+                f"{marker_root}/load_date={day}"
+            )
+    handled = [f"{marker_root}/load_date={d}" for d in snap.snapshot_dates(spark, snapshot_root)]
+    handled = [h for h in handled if _done(spark, h)]
+    progress = (
+        spark.read.schema(REBUILD_PROGRESS).parquet(*handled)
+        if handled
+        else spark.createDataFrame([], REBUILD_PROGRESS)
+    )
+    return tables.read_history(spark, wh.history), progress
+
+
+REBUILD_PROGRESS = "load_date string, valid boolean, rows bigint"
