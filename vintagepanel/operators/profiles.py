@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
-from vintagepanel.operators.yearstats import value_positions
+from vintagepanel.operators.yearstats import with_positions
 from vintagepanel.functions.columns import exact_mean
 
 
@@ -89,17 +89,16 @@ def latest_rates_history(history: DataFrame) -> DataFrame:
     """For every release, its rates in that release's latest year, ranked.
 
     ``position`` is 1 + the number of the release's latest-year rows with
-    a higher rounded rate; NULL rates get no position. The per-release
-    ranking reuses the bounded two-level positions of
-    :func:`~vintagepanel.operators.yearstats.value_positions` instead of
-    one window per release.
+    a higher rounded rate; NULL rates get no position. The ranking uses
+    :func:`~vintagepanel.operators.yearstats.with_positions`, which falls
+    back to bounded bucketed aggregates when a release is too large for
+    one window task.
     """
     last_year = history.groupBy("load_date").agg(F.max("year").alias("year"))
     rows = history.join(last_year, ["load_date", "year"]).select(
         "load_date", "entity", "year", F.round(F.col(S.RATE), 2).alias(S.RATE)
     )
-    positions = value_positions(rows, ["load_date"], S.RATE).select("load_date", S.RATE, "higher")
-    ranked = rows.join(positions, ["load_date", S.RATE], "left")
+    ranked = with_positions(rows, ["load_date"], S.RATE)
     return ranked.select(
         "load_date",
         "entity",

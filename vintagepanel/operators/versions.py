@@ -6,10 +6,10 @@ carries a value: rows with a NULL rate are dropped *before* the newest
 release is picked, so a withdrawn value falls back to an older one.
 
 The pick is a ``row_number`` window per key ordered by release date
-descending; Spark plans it as a ``WindowGroupLimit`` on both sides of the
-shuffle, so only one row per key per task crosses the network. A key has
-at most one row per release, so no window partition can grow with the
-number of entities.
+descending, after one hash exchange on the entity. A key has at most one
+row per release, so no window partition grows with the number of
+entities; a later window per entity (the previous year) reuses the same
+partitioning.
 """
 
 from __future__ import annotations
@@ -38,9 +38,14 @@ def drop_missing_rate(history: DataFrame) -> DataFrame:
 
 
 def newest_rows(df: DataFrame, keys: list[str], version: str) -> DataFrame:
-    """Keep, per ``keys``, the row with the greatest ``version`` (all columns)."""
+    """Keep, per ``keys``, the row with the greatest ``version`` (all columns).
+
+    Rows are hash-partitioned on the first key only (the entity), which
+    also serves a later per-entity window without a second shuffle.
+    """
     w = Window.partitionBy(*keys).orderBy(F.col(version).desc())
-    return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
+    spread = df.repartition(keys[0])
+    return spread.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 
 def latest_version(history: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:

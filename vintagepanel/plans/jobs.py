@@ -255,7 +255,8 @@ def rebuild_history(
         if valid:
             typed = stamp_created(cast_to_history(rows.where(F.col("load_date").isin(valid))), stamp)
             (
-                typed.write.mode("overwrite")
+                tables.by_release(typed)
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("load_date")
                 .parquet(wh.history)

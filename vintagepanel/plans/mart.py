@@ -30,8 +30,7 @@ from vintagepanel.session import checkpoint_root
 
 def newest_with_previous(history: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
     """Newest non-null versions with the unrounded previous rate ``prev_rate``."""
-    by_entity = history.repartition("entity")
-    return with_previous(latest_version(by_entity, as_of))
+    return with_previous(latest_version(history, as_of))
 
 
 def build_mart(

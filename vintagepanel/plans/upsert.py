@@ -36,10 +36,20 @@ _IN_STORED = "__in_stored"
 _IN_NEW = "__in_new"
 
 
-def with_dense_ids(df: DataFrame, start: Column | int, name: str = "record_id") -> DataFrame:
-    """Number the rows of ``df`` ``start, start + 1, ...`` in a stable way."""
-    checkpoint_root(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
+def with_dense_ids(
+    df: DataFrame, start: Column | int, name: str = "record_id", stable: bool = False
+) -> DataFrame:
+    """Number the rows of ``df`` ``start, start + 1, ...`` in a stable way.
+
+    ``stable`` says that ``df`` already has fixed partitions and row order
+    (narrow, deterministic steps over a checkpoint); otherwise it is
+    checkpointed first.
+    """
+    if stable:
+        fixed = df
+    else:
+        checkpoint_root(df.sparkSession)
+        fixed = df.checkpoint(eager=True)
     pid = F.spark_partition_id()
     tagged = fixed.select(
         "*",
@@ -107,7 +117,7 @@ def mart_upsert(stored: DataFrame, computed: DataFrame, run_time: dt.datetime) -
     merged = merged.checkpoint(eager=True)
     kept = merged.where(F.col(_IN_STORED)).select(*S.MART_COLUMNS)
     inserted = merged.where(~F.col(_IN_STORED)).drop("record_id", _IN_STORED)
-    numbered = with_dense_ids(inserted, next_id_after(stored))
+    numbered = with_dense_ids(inserted, next_id_after(stored), stable=True)
     return kept.unionByName(numbered.select(*S.MART_COLUMNS))
 
 

@@ -42,7 +42,8 @@ def write_snapshots(df: DataFrame, root: str) -> None:
     and leaves every other release alone.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "load_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", SNAPSHOT_COMPRESSION)
         .partitionBy("load_date")

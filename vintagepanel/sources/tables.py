@@ -44,14 +44,25 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.HISTORY_SCHEMA).parquet(path).select(*S.HISTORY_COLUMNS)
 
 
+def by_release(rows: DataFrame, column: str = "load_date") -> DataFrame:
+    """Group rows by release before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution cut the data into
+    evenly sized tasks per release: a small release ends up in one file
+    instead of one file per input task, and a release holding a large
+    share of the rows is split over several tasks.
+    """
+    return rows.hint("rebalance", column)
+
+
 def create_history(rows: DataFrame, path: str) -> None:
     """Write a new history table from rows with the history columns."""
-    rows.select(*S.HISTORY_COLUMNS).write.mode("errorifexists").partitionBy("load_date").parquet(path)
+    by_release(rows.select(*S.HISTORY_COLUMNS)).write.mode("errorifexists").partitionBy("load_date").parquet(path)
 
 
 def append_rows(rows: DataFrame, path: str) -> None:
     """Insert rows by column name, keeping what the table already holds."""
-    rows.select(*S.HISTORY_COLUMNS).write.mode("append").partitionBy("load_date").parquet(path)
+    by_release(rows.select(*S.HISTORY_COLUMNS)).write.mode("append").partitionBy("load_date").parquet(path)
 
 
 def _partition_folder(path: str, load_date) -> str:
