@@ -146,7 +146,10 @@ def publish_mart(spark: SparkSession, wh: Warehouse, run_time: dt.datetime | Non
     """Build the mart from the whole history and upsert it as a new version."""
     history = tables.read_history(spark, wh.history)
     computed = build_mart(history)
-    stored = tables.read_mart(spark, wh.mart)
+    if tables.latest_version_path(spark, wh.mart) is None:
+        stored = spark.createDataFrame([], S.MART_SCHEMA)
+    else:
+        stored = tables.read_mart(spark, wh.mart)
     merged = mart_upsert(stored, computed, run_time or utc_now())
     folder = tables.write_version(merged, wh.mart)
     return spark.read.schema(S.MART_SCHEMA).parquet(folder).select(*S.MART_COLUMNS)
