@@ -29,3 +29,22 @@ def with_labels(panel: DataFrame, prev: str = "prev_rate") -> DataFrame:
         C.change(rate, previous).cast(S.METRIC).alias("year_over_year_change"),
         C.trend(rate, previous).alias("trend_direction"),
     )
+
+
+def coverage_gaps(panel: DataFrame) -> DataFrame:
+    """One row per year missing between two observed years of an entity.
+
+    Columns ``entity, year, previous_year, next_year``: the missing year
+    and the observed years around it. Built from the previous observed
+    year per entity (a window on the entity) and a sequence over each gap,
+    so nothing is collected per entity.
+    """
+    w = Window.partitionBy("entity").orderBy("year")
+    steps = panel.select("entity", "year").withColumn("previous_year", F.lag("year").over(w))
+    gaps = steps.where(F.col("year") - F.col("previous_year") > 1)
+    return gaps.select(
+        "entity",
+        F.explode(F.sequence(F.col("previous_year") + 1, F.col("year") - 1)).alias("year"),
+        "previous_year",
+        F.col("year").alias("next_year"),
+    )

@@ -238,6 +238,13 @@ def revision_stats(spark, data_dir):
     return revisions.revision_stats(history(spark, data_dir))
 
 
+def coverage_gaps(spark, data_dir):
+    """Years missing inside each area's series of newest values."""
+    from vintagepanel.operators.series import coverage_gaps as gaps
+
+    return gaps(versions.latest_version(history(spark, data_dir)))
+
+
 def late_observations(spark, data_dir):
     return revisions.late_observations(history(spark, data_dir))
 
