@@ -84,21 +84,24 @@ def category_stats(mart: DataFrame) -> DataFrame:
 
 
 def _headline(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Mean, count, worst entity and its rate per group.
+
+    Mean, count and highest rate are one hash aggregation; the worst
+    entity (smallest text among the rows at the highest rate) is then
+    picked from those tied rows only, found through a broadcast of one row
+    per group, so no aggregation has to sort the whole input.
+    """
     rated = rows.where(_rate().isNotNull())
-    # Highest rate first, then the smallest entity text.
-    worst = F.min(F.struct((-_rate()).alias("neg_rate"), F.col("entity").alias("entity")))
-    out = rated.groupBy(*group).agg(
+    stats = rated.groupBy(*group).agg(
         exact_mean(_rate()).alias("world_avg"),
         F.count(F.lit(1)).alias("country_count"),
-        worst.alias("worst"),
+        F.max(S.RATE).alias("worst_rate"),
     )
-    return out.select(
-        *group,
-        "world_avg",
-        "country_count",
-        F.col("worst.entity").alias("worst_entity"),
-        (-F.col("worst.neg_rate")).cast(S.RATE_TYPE).alias("worst_rate"),
+    tops = stats.select(*group, F.col("worst_rate").alias(S.RATE))
+    worst = rated.join(F.broadcast(tops), [*group, S.RATE], "left_semi").groupBy(*group).agg(
+        F.min("entity").alias("worst_entity")
     )
+    return stats.join(worst, group).select(*group, "world_avg", "country_count", "worst_entity", "worst_rate")
 
 
 def kpis(mart: DataFrame) -> DataFrame:
