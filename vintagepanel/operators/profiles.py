@@ -97,7 +97,7 @@ def latest_rates_history(history: DataFrame) -> DataFrame:
     last_year = history.groupBy("load_date").agg(F.max("year").alias("year"))
     # One row per release: small enough to broadcast whatever the data size.
     rows = history.join(F.broadcast(last_year), ["load_date", "year"]).select(
-        "load_date", "entity", "year", F.round(F.col(S.RATE), 2).alias(S.RATE)
+        "load_date", "entity", "year", F.round(F.col(S.RATE), 2).cast("decimal(10,2)").alias(S.RATE)
     )
     ranked = with_positions(rows, ["load_date"], S.RATE)
     return ranked.select(

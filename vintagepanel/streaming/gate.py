@@ -96,6 +96,8 @@ class ReleaseGateStream:
         def keep_counters(batch: DataFrame, batch_id: int) -> None:
             # Complete mode: the batch holds every release's running counts.
             write_batch(batch, counters_root, batch_id)
+            # Running verdict per release with the repeated keys seen so far.
+            write_batch(self.verdicts(), f"{self.root}/verdicts", batch_id)
 
         keys = _run(self._key_counts(), "update", keep_repeated, f"{self.root}/checkpoints/keys", available_now)
         counters = _run(self._counters(), "complete", keep_counters, f"{self.root}/checkpoints/counters", available_now)
