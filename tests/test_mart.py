@@ -1,9 +1,11 @@
+import pytest
 from conftest import assert_same_rows
 
 from vintagepanel.plans.mart import build_mart
 from vintagepanel.sqlfiles import reference_sql
 
 
-def test_build_mart_matches_reference(spark, sf):
+@pytest.mark.parametrize("strategy", ["auto", "window", "buckets"])
+def test_build_mart_matches_reference(spark, sf, strategy):
     history = spark.read.parquet(f"{sf}/rate_history.parquet")
-    assert_same_rows(build_mart(history), reference_sql("build_mart"), sf)
+    assert_same_rows(build_mart(history, strategy=strategy), reference_sql("build_mart"), sf)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
-from vintagepanel.operators.yearstats import with_positions
+from vintagepanel.operators.yearstats import strategy_for_source, with_positions
 from vintagepanel.functions.columns import exact_mean
 
 
@@ -99,7 +99,7 @@ def latest_rates_history(history: DataFrame) -> DataFrame:
     rows = history.join(F.broadcast(last_year), ["load_date", "year"]).select(
         "load_date", "entity", "year", F.round(F.col(S.RATE), 2).cast("decimal(10,2)").alias(S.RATE)
     )
-    ranked = with_positions(rows, ["load_date"], S.RATE)
+    ranked = with_positions(rows, ["load_date"], S.RATE, strategy_for_source(history))
     return ranked.select(
         "load_date",
         "entity",

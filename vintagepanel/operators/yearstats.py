@@ -119,6 +119,15 @@ def largest_group(df: DataFrame, group: list[str], value: str) -> int:
     return int(found[0] or 0) if found else 0
 
 
+def strategy_for_source(source: DataFrame) -> str:
+    """Strategy from an upper bound: no group holds more rows than the source.
+
+    Counting a Parquet scan reads only file footers, so this is cheap for a
+    table read straight from storage.
+    """
+    return "window" if source.count() <= WINDOW_ROWS_LIMIT else "buckets"
+
+
 def choose_strategy(df: DataFrame, group: list[str], value: str, strategy: str = "auto") -> str:
     """``window`` when the largest group fits one task, else ``buckets``."""
     if strategy != "auto":
