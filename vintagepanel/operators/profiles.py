@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
 from vintagepanel.operators.yearstats import strategy_for_source, with_positions
-from vintagepanel.functions.columns import exact_mean
+from vintagepanel.functions.columns import decimal_mean, exact_mean, micro_units
 
 
 def _date(value):
@@ -44,15 +44,38 @@ def latest_rates(raw: DataFrame, load_date: str) -> DataFrame:
 
 
 def history_profile(history: DataFrame) -> DataFrame:
-    """Per loaded release: rows, areas, year range, NULL rates, mean rate."""
+    """Per loaded release: rows, areas, year range, NULL rates, mean rate.
+
+    Aggregated per ``(release, entity)`` first and per release second, so
+    the distinct count needs no row expansion and a large release is
+    combined inside the tasks.
+    """
     rate = F.col(S.RATE)
-    return history.groupBy("load_date").agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_distinct("entity").alias("countries"),
+    per_entity = history.groupBy("load_date", "entity").agg(
+        F.count(F.lit(1)).alias("rows"),
         F.min("year").alias("min_year"),
         F.max("year").alias("max_year"),
-        F.count_if(rate.isNull()).alias("null_rates"),
-        exact_mean(rate).alias("avg_rate"),
+        F.count_if(rate.isNull()).alias("nulls"),
+        F.sum(micro_units(rate)).alias("micro"),
+        F.count(rate).alias("rated"),
+    )
+    out = per_entity.groupBy("load_date").agg(
+        F.sum("rows").alias("total_rows"),
+        F.count("entity").alias("countries"),
+        F.min("min_year").alias("min_year"),
+        F.max("max_year").alias("max_year"),
+        F.sum("nulls").alias("null_rates"),
+        F.sum("micro").alias("micro"),
+        F.sum("rated").alias("rated"),
+    )
+    return out.select(
+        "load_date",
+        "total_rows",
+        "countries",
+        "min_year",
+        "max_year",
+        "null_rates",
+        decimal_mean(F.col("micro"), F.col("rated"), 2, "decimal(10,2)").alias("avg_rate"),
     )
 
 
@@ -115,12 +138,23 @@ def approx_distinct_areas(history: DataFrame, rsd: float = 0.01, exact_below: in
     A HyperLogLog++ sketch per release (relative standard deviation
     ``rsd``) is merged across tasks. Sketches are least reliable for small
     counts, so releases estimated below ``exact_below`` are counted
-    exactly; that second pass only touches those small releases.
+    exactly in a second pass that reads only those releases; when there
+    are none, the history is scanned once.
     """
-    est = history.groupBy("load_date").agg(F.approx_count_distinct("entity", rsd).alias("estimate"))
-    small = est.where(F.col("estimate") < exact_below).select("load_date")
+    from vintagepanel.session import checkpoint_root
+
+    checkpoint_root(history.sparkSession)
+    # One row per release.
+    est = (
+        history.groupBy("load_date")
+        .agg(F.approx_count_distinct("entity", rsd).alias("estimate"))
+        .checkpoint(eager=True)
+    )
+    small = [r[0] for r in est.where(F.col("estimate") < exact_below).select("load_date").collect()]
+    if not small:
+        return est.select("load_date", F.col("estimate").cast("bigint").alias("areas_estimate"))
     exact = (
-        history.join(F.broadcast(small), "load_date", "left_semi")
+        history.where(F.col("load_date").isin(small))
         .groupBy("load_date")
         .agg(F.count_distinct("entity").alias("exact"))
     )

@@ -84,17 +84,30 @@ def revision_summary(history: DataFrame) -> DataFrame:
 
 def revision_stats(history: DataFrame) -> DataFrame:
     """Per observation: versions, NULL versions, distinct values, first and
-    last release, first and last non-null value and their spread."""
+    last release, first and last non-null value and their spread.
+
+    Two aggregation levels on one partitioning: rows are hashed once on
+    ``(entity, year)``, grouped per distinct value, then per observation.
+    """
     rate = F.col(S.RATE)
-    dated = F.when(rate.isNotNull(), F.col("load_date"))
-    return history.groupBy("entity", "year").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.count_if(rate.isNull()).alias("null_versions"),
-        F.count_distinct(rate).alias("distinct_values"),
-        F.min("load_date").alias("first_load"),
-        F.max("load_date").alias("last_load"),
-        F.min_by(rate, dated).alias("first_rate"),
-        F.max_by(rate, dated).alias("last_rate"),
+    per_value = (
+        history.repartition("entity", "year")
+        .groupBy("entity", "year", S.RATE)
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min("load_date").alias("first_seen"),
+            F.max("load_date").alias("last_seen"),
+        )
+    )
+    valued = rate.isNotNull()
+    return per_value.groupBy("entity", "year").agg(
+        F.sum("copies").alias("versions"),
+        F.coalesce(F.sum(F.when(~valued, F.col("copies"))), F.lit(0)).alias("null_versions"),
+        F.count(rate).alias("distinct_values"),
+        F.min("first_seen").alias("first_load"),
+        F.max("last_seen").alias("last_load"),
+        F.min_by(rate, F.when(valued, F.col("first_seen"))).alias("first_rate"),
+        F.max_by(rate, F.when(valued, F.col("last_seen"))).alias("last_rate"),
         (F.max(rate) - F.min(rate)).alias("spread"),
     )
 
@@ -105,7 +118,8 @@ def late_observations(history: DataFrame) -> DataFrame:
     ``later_years`` tells whether the entity already had a greater year in
     a release before the observation first arrived.
     """
-    first = history.groupBy("entity", "year").agg(F.min("load_date").alias("first_load"))
+    # One hash exchange on the entity serves the aggregation and the windows.
+    first = history.repartition("entity").groupBy("entity", "year").agg(F.min("load_date").alias("first_load"))
     by_entity = Window.partitionBy("entity")
     later = Window.partitionBy("entity").orderBy(F.col("year").desc()).rowsBetween(Window.unboundedPreceding, -1)
     rows = first.select(
