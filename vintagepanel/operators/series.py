@@ -48,3 +48,18 @@ def coverage_gaps(panel: DataFrame) -> DataFrame:
         "previous_year",
         F.col("year").alias("next_year"),
     )
+
+
+def band_transitions(panel: DataFrame) -> DataFrame:
+    """Per year, areas moving from each band to each band.
+
+    Compares every observation's band with the band of the entity's
+    previous observed year (gaps allowed, as for the previous rate) and
+    counts ``(year, from_category, to_category)``; first observations have
+    no previous band and are not counted. One window per entity, then a
+    hash aggregation with a partial step.
+    """
+    w = Window.partitionBy("entity").orderBy("year")
+    banded = panel.select("entity", "year", C.band(F.col(S.RATE)).alias("to_category"))
+    moves = banded.withColumn("from_category", F.lag("to_category").over(w)).where(F.col("from_category").isNotNull())
+    return moves.groupBy("year", "from_category", "to_category").agg(F.count(F.lit(1)).alias("areas"))

@@ -245,6 +245,13 @@ def coverage_gaps(spark, data_dir):
     return gaps(versions.latest_version(history(spark, data_dir)))
 
 
+def band_transitions(spark, data_dir):
+    """Per year, areas moving between rate bands since their previous year."""
+    from vintagepanel.operators.series import band_transitions as moves
+
+    return moves(versions.latest_version(history(spark, data_dir)))
+
+
 def late_observations(spark, data_dir):
     return revisions.late_observations(history(spark, data_dir))
 
