@@ -14,6 +14,7 @@ and round the exact ratio once with :func:`round_ratio_half_away`.
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -113,6 +114,15 @@ def percent_rank_value(lower: Column, count: Column, places: int = 3, type_name:
     return F.when(count <= 1, F.lit(0).cast(type_name)).otherwise(scaled(units, places, type_name))
 
 
+def wall_clock(moment: datetime) -> Column:
+    """A ``timestamp_ntz`` literal holding exactly this wall-clock time.
+
+    Parsed from text, so neither the driver's nor the session's time zone
+    can shift it.
+    """
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def over_length(text: Column, limit: int) -> Column:
     """True when ``text`` has more than ``limit`` characters (code points)."""
     return F.char_length(text) > F.lit(limit)

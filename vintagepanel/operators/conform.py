@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
+from vintagepanel.functions.columns import wall_clock
 
 
 def conform(raw: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def release_rows(raw: DataFrame, load_date: str | dt.date) -> DataFrame:
 
 def stamp_created(rows: DataFrame, run_time: dt.datetime) -> DataFrame:
     """History rows with ``created_at`` set to the run time."""
-    return rows.select(*[c for c in S.HISTORY_COLUMNS if c != "created_at"], F.lit(run_time).cast("timestamp_ntz").alias("created_at"))
+    return rows.select(*[c for c in S.HISTORY_COLUMNS if c != "created_at"], wall_clock(run_time).alias("created_at"))
 
 
 def select_entities(raw: DataFrame, codes: str, separator: str = "~") -> DataFrame:

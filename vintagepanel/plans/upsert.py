@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
+from vintagepanel.functions.columns import wall_clock
 from vintagepanel.session import checkpoint_root
 
 _IN_STORED = "__in_stored"
@@ -86,7 +87,7 @@ def assign_record_ids(computed: DataFrame, stored: DataFrame) -> DataFrame:
 
 def mart_upsert(stored: DataFrame, computed: DataFrame, run_time: dt.datetime) -> DataFrame:
     """The stored mart after merging ``computed`` into it at ``run_time``."""
-    now = F.lit(run_time).cast("timestamp_ntz")
+    now = wall_clock(run_time)
     today = F.lit(run_time.date())
     s = stored.select(*[F.col(c).alias(f"s_{c}") for c in S.MART_COLUMNS], F.lit(True).alias(_IN_STORED))
     c = computed.select(*[F.col(c).alias(f"c_{c}") for c in S.MART_BUSINESS_COLUMNS], F.lit(True).alias(_IN_NEW))
@@ -124,7 +125,7 @@ def mart_upsert(stored: DataFrame, computed: DataFrame, run_time: dt.datetime) -
 def stamp_audit(mart: DataFrame, now: dt.datetime, updated: Column) -> DataFrame:
     """Audit columns of an upsert: refresh date and update time on every row,
     creation time on inserted rows (``updated`` marks the updated ones)."""
-    ts = F.lit(now).cast("timestamp_ntz")
+    ts = wall_clock(now)
     return mart.select(
         *[
             (
