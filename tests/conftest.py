@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sf(request):
+def sf():
     return data_dir("sf0.01")
 
 

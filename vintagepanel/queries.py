@@ -52,7 +52,9 @@ def stored_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "rate_mart")).select(*S.MART_COLUMNS)
 
 
-def _warehouse(spark: SparkSession, data_dir: str, job: str, with_mart: bool = False) -> jobs.Warehouse:
+def seeded_warehouse(spark: SparkSession, data_dir: str, job: str, with_mart: bool = False) -> jobs.Warehouse:
+    """A fresh warehouse for one run of ``job``, seeded with the given history
+    (and stored mart when ``with_mart``)."""
     wh = jobs.Warehouse(run_folder(spark, job))
     jobs.seed_warehouse(wh, history(spark, data_dir), stored_mart(spark, data_dir) if with_mart else None)
     return wh
@@ -172,7 +174,7 @@ def view_key_check(spark, data_dir):
 
 def refresh_views(spark, data_dir):
     """Publish the three views of the stored mart; one row per view."""
-    wh = _warehouse(spark, data_dir, "refresh_views", with_mart=True)
+    wh = seeded_warehouse(spark, data_dir, "refresh_views", with_mart=True)
     return jobs.refresh_views(spark, wh).select("view", "rows")
 
 
@@ -331,28 +333,28 @@ def snapshot_roundtrip(spark, data_dir):
 
 
 def delete_release(spark, data_dir):
-    wh = _warehouse(spark, data_dir, "delete_release")
+    wh = seeded_warehouse(spark, data_dir, "delete_release")
     tables.delete_release(spark, wh.history, REDELIVERED_RELEASE)
     return tables.read_history(spark, wh.history)
 
 
 def replace_release(spark, data_dir):
     """Reload release ``REDELIVERED_RELEASE`` from the landed rows."""
-    wh = _warehouse(spark, data_dir, "replace_release")
+    wh = seeded_warehouse(spark, data_dir, "replace_release")
     jobs.load_release(spark, wh, raw(spark, data_dir), REDELIVERED_RELEASE)
     return tables.read_history(spark, wh.history)
 
 
 def snapshot_to_history(spark, data_dir):
     """Validate and load release ``CLEAN_NEW_RELEASE`` into the history."""
-    wh = _warehouse(spark, data_dir, "snapshot_to_history")
+    wh = seeded_warehouse(spark, data_dir, "snapshot_to_history")
     jobs.load_release(spark, wh, raw(spark, data_dir), CLEAN_NEW_RELEASE)
     return tables.read_history(spark, wh.history)
 
 
 def append_rows(spark, data_dir):
     """Append the typed rows of ``CLEAN_NEW_RELEASE`` to the history."""
-    wh = _warehouse(spark, data_dir, "append_rows")
+    wh = seeded_warehouse(spark, data_dir, "append_rows")
     rows = raw(spark, data_dir).where(F.col("load_date") == F.lit(CLEAN_NEW_RELEASE))
     typed = conform.cast_to_history(conform.drop_missing_year(conform.conform(rows)))
     tables.append_rows(conform.stamp_created(typed, jobs.utc_now()), wh.history)
@@ -369,7 +371,7 @@ def mart_upsert(spark, data_dir):
 
 def history_to_mart(spark, data_dir):
     """Compute the mart from the history and upsert it into the stored mart."""
-    wh = _warehouse(spark, data_dir, "history_to_mart", with_mart=True)
+    wh = seeded_warehouse(spark, data_dir, "history_to_mart", with_mart=True)
     return jobs.publish_mart(spark, wh)
 
 
@@ -386,7 +388,7 @@ def stamp_audit(spark, data_dir):
 
 def replay_all_releases(spark, data_dir):
     """Every landed release in date order, each followed by the upsert."""
-    wh = _warehouse(spark, data_dir, "replay_all_releases", with_mart=True)
+    wh = seeded_warehouse(spark, data_dir, "replay_all_releases", with_mart=True)
     final, _ = jobs.replay_releases(spark, wh, raw(spark, data_dir))
     return final
 
