@@ -35,7 +35,7 @@ from vintagepanel.operators.conform import cast_to_history, conform, drop_missin
 from vintagepanel.operators.profiles import entity_stats, extract_profile, latest_rates, load_counts
 from vintagepanel.plans.mart import build_mart
 from vintagepanel.plans.upsert import mart_upsert
-from vintagepanel.plans.views import dashboard_views, repeated_view_keys
+from vintagepanel.plans.views import dashboard_views
 from vintagepanel.sources import files
 from vintagepanel.sources import snapshots as snap
 from vintagepanel.sources import tables
@@ -175,11 +175,13 @@ def refresh_views(spark: SparkSession, wh: Warehouse, current_only: bool = True)
         staging = wh.staging(f"view-{name}")
         view.write.mode("errorifexists").parquet(staging)
         staged = spark.read.parquet(staging)
-        repeated = repeated_view_keys(staged, _VIEW_KEYS[name]).limit(1).count()
-        if repeated:
+        # One pass over the staged view gives its size and its most repeated key.
+        per_key = staged.groupBy(*_VIEW_KEYS[name]).agg(F.count(F.lit(1)).alias("n"))
+        rows, most = per_key.agg(F.sum("n"), F.max("n")).first()
+        if most is not None and most > 1:
             raise RepeatedKeyError(f"view {name} repeats a key; not published")
         folder = tables.write_version(staged, wh.view(name))
-        published.append((name, staged.count(), folder))
+        published.append((name, int(rows or 0), folder))
     return spark.createDataFrame(published, "view string, rows bigint, folder string")
 
 
@@ -237,15 +239,17 @@ def rebuild_history(
     Releases are taken in date order, ``releases_per_pass`` at a time (all
     at once by default). A pass validates its releases with one
     aggregation, writes every valid one with a single dynamic-partition
-    write (each release replaces only its own date) and then leaves a
-    marker per release under ``_progress/rebuild``. A rerun skips marked
-    releases, so it resumes where a failed run stopped and yields the
-    same table. Returns the history and one row per handled release.
+    write (each release replaces only its own date) and then records one
+    progress row per release under ``_progress/rebuild`` (one folder per
+    release date, moved into place when the write commits). A rerun skips
+    recorded releases, so it resumes where a failed run stopped and yields
+    the same table. Returns the history and one row per handled release.
     """
     marker_root = wh.progress("rebuild")
     if not files.exists(spark, wh.history):
         tables.create_history(spark.createDataFrame([], S.HISTORY_SCHEMA), wh.history)
-    pending = [d for d in snap.snapshot_dates(spark, snapshot_root) if not _done(spark, f"{marker_root}/load_date={d}")]
+    recorded = set(snap.snapshot_dates(spark, marker_root))
+    pending = [d for d in snap.snapshot_dates(spark, snapshot_root) if d not in recorded]
     step = releases_per_pass or max(len(pending), 1)
     stamp = run_time or utc_now()
     for start in range(0, len(pending), step):
@@ -264,21 +268,26 @@ def rebuild_history(
                 .partitionBy("load_date")
                 .parquet(wh.history)
             )
+        progress = []
         for day in chunk:
             verdict = verdicts.get(day)
             ok = day in valid or verdict is None
-            loaded = int(verdict["rows"]) if verdict is not None and ok else 0
-            spark.createDataFrame([(day, ok, loaded)], REBUILD_PROGRESS).write.mode("errorifexists").parquet(
-                f"{marker_root}/load_date={day}"
-            )
-    handled = [f"{marker_root}/load_date={d}" for d in snap.snapshot_dates(spark, snapshot_root)]
-    handled = [h for h in handled if _done(spark, h)]
-    progress = (
-        spark.read.schema(REBUILD_PROGRESS).parquet(*handled)
-        if handled
+            progress.append((day, ok, int(verdict["rows"]) if verdict is not None and ok else 0))
+        # One small write records the whole pass (bounded by the pass size).
+        (
+            spark.createDataFrame(progress, REBUILD_PROGRESS)
+            .coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_date")
+            .parquet(marker_root)
+        )
+    progress_rows = (
+        spark.read.schema(REBUILD_PROGRESS).parquet(marker_root)
+        if files.exists(spark, marker_root)
         else spark.createDataFrame([], REBUILD_PROGRESS)
     )
-    return tables.read_history(spark, wh.history), progress
+    return tables.read_history(spark, wh.history), progress_rows.select("load_date", "valid", "rows")
 
 
 REBUILD_PROGRESS = "load_date string, valid boolean, rows bigint"

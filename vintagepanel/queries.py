@@ -52,11 +52,16 @@ def stored_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "rate_mart")).select(*S.MART_COLUMNS)
 
 
-def seeded_warehouse(spark: SparkSession, data_dir: str, job: str, with_mart: bool = False) -> jobs.Warehouse:
+def seeded_warehouse(
+    spark: SparkSession, data_dir: str, job: str, with_mart: bool = False, with_history: bool = True
+) -> jobs.Warehouse:
     """A fresh warehouse for one run of ``job``, seeded with the given history
-    (and stored mart when ``with_mart``)."""
+    (unless ``with_history`` is false) and stored mart (when ``with_mart``)."""
     wh = jobs.Warehouse(run_folder(spark, job))
-    jobs.seed_warehouse(wh, history(spark, data_dir), stored_mart(spark, data_dir) if with_mart else None)
+    if with_history:
+        jobs.seed_warehouse(wh, history(spark, data_dir), stored_mart(spark, data_dir) if with_mart else None)
+    elif with_mart:
+        tables.write_version(stored_mart(spark, data_dir), wh.mart)
     return wh
 
 
@@ -174,7 +179,7 @@ def view_key_check(spark, data_dir):
 
 def refresh_views(spark, data_dir):
     """Publish the three views of the stored mart; one row per view."""
-    wh = seeded_warehouse(spark, data_dir, "refresh_views", with_mart=True)
+    wh = seeded_warehouse(spark, data_dir, "refresh_views", with_mart=True, with_history=False)
     return jobs.refresh_views(spark, wh).select("view", "rows")
 
 
