@@ -129,14 +129,16 @@ def current_mart(spark, data_dir):
     return versions.current_mart(stored_mart(spark, data_dir))
 
 
-def _stored_view(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+def _stored_view(spark: SparkSession, df: DataFrame, job: str, *order) -> DataFrame:
+    """Store a view as a table, read it back in the view's order."""
     folder = tables.write_version(df, run_folder(spark, job))
-    return spark.read.parquet(folder)
+    return spark.read.parquet(folder).orderBy(*order)
 
 
 def top_latest(spark, data_dir):
     """Top view, stored as a table and read back."""
-    return _stored_view(spark, views.top_latest(stored_mart(spark, data_dir)), S.TOP_VIEW)
+    order = (F.col(S.RATE).desc_nulls_first(), F.col("entity"))
+    return _stored_view(spark, views.top_latest(stored_mart(spark, data_dir)), S.TOP_VIEW, *order)
 
 
 def recent_average(spark, data_dir):
@@ -149,12 +151,13 @@ def top_entities(spark, data_dir):
 
 def top_trends(spark, data_dir):
     """Trends view, stored as a table and read back."""
-    return _stored_view(spark, views.top_trends(stored_mart(spark, data_dir)), S.TRENDS_VIEW)
+    return _stored_view(spark, views.top_trends(stored_mart(spark, data_dir)), S.TRENDS_VIEW, "entity", "year")
 
 
 def category_stats(spark, data_dir):
     """Category view, stored as a table and read back."""
-    return _stored_view(spark, views.category_stats(stored_mart(spark, data_dir)), S.CATEGORY_VIEW)
+    order = (F.col("year").desc(), F.col("avg_rate").desc())
+    return _stored_view(spark, views.category_stats(stored_mart(spark, data_dir)), S.CATEGORY_VIEW, *order)
 
 
 def kpis(spark, data_dir):
