@@ -79,46 +79,57 @@ def mart_as_of(spark, data_dir):
 
 
 def latest_version(spark, data_dir):
+    """Newest non-null version per area and year; a withdrawn value falls back to an older one."""
     return versions.latest_version(history(spark, data_dir))
 
 
 def history_as_of(spark, data_dir):
+    """The panel as known at release ``AS_OF_HISTORY``: newest non-null versions up to it."""
     return versions.latest_version(history(spark, data_dir), as_of=AS_OF_HISTORY)
 
 
 def drop_missing_rate(spark, data_dir):
+    """History rows that carry a rate, all columns unchanged."""
     return versions.drop_missing_rate(history(spark, data_dir))
 
 
 def previous_rate(spark, data_dir):
+    """Newest versions with the area's previous observed rate (gaps not filled)."""
     return mart.previous_rate(history(spark, data_dir))
 
 
 def year_mean(spark, data_dir):
+    """Newest versions with the exact mean rate of their year, 2 decimals."""
     return mart.year_mean(history(spark, data_dir))
 
 
 def year_rank(spark, data_dir):
+    """Newest versions ranked within their year, highest rate first, ties sharing."""
     return mart.year_rank(history(spark, data_dir))
 
 
 def year_percentile(spark, data_dir):
+    """Newest versions with their percent rank within the year, 3 decimals."""
     return mart.year_percentile(history(spark, data_dir))
 
 
 def rate_band(spark, data_dir):
+    """Newest versions with their rate band (a cut value belongs to the higher band)."""
     return mart.rate_band(history(spark, data_dir))
 
 
 def trend_label(spark, data_dir):
+    """Newest versions labelled improving, worsening or stable against the previous year."""
     return mart.trend_label(history(spark, data_dir))
 
 
 def rate_change(spark, data_dir):
+    """Newest versions with the change from the previous observed year, 2 decimals."""
     return mart.rate_change(history(spark, data_dir))
 
 
 def mean_deviation(spark, data_dir):
+    """Newest versions with their distance from the exact yearly mean, 2 decimals."""
     return mart.mean_deviation(history(spark, data_dir))
 
 
@@ -126,6 +137,7 @@ def mean_deviation(spark, data_dir):
 
 
 def current_mart(spark, data_dir):
+    """Newest stored mart version per area and year, all columns as stored."""
     return versions.current_mart(stored_mart(spark, data_dir))
 
 
@@ -142,10 +154,12 @@ def top_latest(spark, data_dir):
 
 
 def recent_average(spark, data_dir):
+    """Exact mean rate per area over the last five years (six calendar years)."""
     return views.recent_average(stored_mart(spark, data_dir))
 
 
 def top_entities(spark, data_dir):
+    """The 15 areas with the highest recent mean, with their position."""
     return views.top_entities(stored_mart(spark, data_dir))
 
 
@@ -161,22 +175,27 @@ def category_stats(spark, data_dir):
 
 
 def kpis(spark, data_dir):
+    """Headline of the latest year: mean rate, areas, worst area and its rate."""
     return views.kpis(stored_mart(spark, data_dir))
 
 
 def kpis_by_year(spark, data_dir):
+    """The headline figures for every year."""
     return views.kpis_by_year(stored_mart(spark, data_dir))
 
 
 def entity_series(spark, data_dir):
+    """Rate and band per area and year over the last 34 years."""
     return views.entity_series(stored_mart(spark, data_dir))
 
 
 def global_trend(spark, data_dir):
+    """Mean rate of all areas per year and the number of rated areas."""
     return views.global_trend(stored_mart(spark, data_dir))
 
 
 def view_key_check(spark, data_dir):
+    """Keys the literal top view over every stored version would repeat."""
     return views.view_key_check(stored_mart(spark, data_dir))
 
 
@@ -197,10 +216,12 @@ def materialize_view(spark, data_dir):
 
 
 def latest_year_rows(spark, data_dir):
+    """History rows of the table-wide latest year."""
     return views.latest_year_of(history(spark, data_dir))
 
 
 def trailing_years(spark, data_dir):
+    """History rows of the last ``TRAILING_BACK`` years counted back from the latest."""
     return views.trailing_years_of(history(spark, data_dir), TRAILING_BACK)
 
 
@@ -214,6 +235,7 @@ def keep_entities(spark, data_dir):
 
 
 def rows_for_release(spark, data_dir):
+    """History rows of release ``FIRST_RELEASE``."""
     return history(spark, data_dir).where(F.col("load_date") == F.lit(dt.date.fromisoformat(FIRST_RELEASE)))
 
 
@@ -221,30 +243,37 @@ def rows_for_release(spark, data_dir):
 
 
 def history_profile(spark, data_dir):
+    """Per loaded release: rows, areas, years, NULL rates and exact mean rate."""
     return profiles.history_profile(history(spark, data_dir))
 
 
 def entity_stats(spark, data_dir):
+    """Per area of release ``REDELIVERED_RELEASE``: rows, year range, exact mean."""
     return profiles.entity_stats(history(spark, data_dir), REDELIVERED_RELEASE)
 
 
 def entity_stats_all_releases(spark, data_dir):
+    """Per release and area: rows, year range, exact mean."""
     return profiles.entity_stats_all_releases(history(spark, data_dir))
 
 
 def latest_rates_history(spark, data_dir):
+    """Per release, its rows of its latest year with rounded rate and position."""
     return profiles.latest_rates_history(history(spark, data_dir))
 
 
 def release_diff(spark, data_dir):
+    """Release ``REDELIVERED_RELEASE`` against what was known before it."""
     return revisions.release_diff(history(spark, data_dir), REDELIVERED_RELEASE)
 
 
 def revision_summary(spark, data_dir):
+    """Per release after the first: new, revised, unchanged, withdrawn and empty values."""
     return revisions.revision_summary(history(spark, data_dir))
 
 
 def revision_stats(spark, data_dir):
+    """Per area-year: versions, NULL versions, distinct values, first and last values."""
     return revisions.revision_stats(history(spark, data_dir))
 
 
@@ -263,22 +292,27 @@ def band_transitions(spark, data_dir):
 
 
 def late_observations(spark, data_dir):
+    """Area-years first delivered after their area's first release."""
     return revisions.late_observations(history(spark, data_dir))
 
 
 def approx_distinct_areas(spark, data_dir):
+    """Estimated distinct areas per release (exact for small releases)."""
     return profiles.approx_distinct_areas(history(spark, data_dir))
 
 
 def approx_rate_quantiles(spark, data_dir):
+    """Approximate median and 90th percentile of the newest rates per year."""
     return profiles.approx_rate_quantiles(versions.latest_version(history(spark, data_dir)))
 
 
 def stale_mart_rows(spark, data_dir):
+    """Stored mart rows that no longer hold the newest version of their area-year."""
     return reconcile.stale_mart_rows(stored_mart(spark, data_dir), history(spark, data_dir))
 
 
 def mart_drift(spark, data_dir):
+    """Stored mart rows whose figures differ from a fresh computation."""
     return reconcile.mart_drift(stored_mart(spark, data_dir), mart.build_mart(history(spark, data_dir)))
 
 
@@ -286,22 +320,27 @@ def mart_drift(spark, data_dir):
 
 
 def release_gate(spark, data_dir):
+    """Per landed release: rule counts, repeated keys and whether it may be loaded."""
     return checks.release_gate(raw(spark, data_dir))
 
 
 def duplicate_keys(spark, data_dir):
+    """Keys (release, area, year) occurring more than once among landed rows."""
     return checks.duplicate_keys(raw(spark, data_dir)).select("load_date", "entity", "year", "n")
 
 
 def invalid_rows(spark, data_dir):
+    """Landed rows breaking a history column rule, one row per rule broken."""
     return checks.invalid_rows(raw(spark, data_dir))
 
 
 def conform_extract(spark, data_dir):
+    """Landed rows with the five loading columns under the history names."""
     return conform.conform(raw(spark, data_dir))
 
 
 def drop_missing_year(spark, data_dir):
+    """Landed rows with a year, loading columns; everything else kept."""
     return conform.drop_missing_year(conform.conform(raw(spark, data_dir)))
 
 
@@ -312,14 +351,17 @@ def cast_to_history_schema(spark, data_dir):
 
 
 def extract_profile(spark, data_dir):
+    """Per landed release: rows, distinct names, year range, mean rate."""
     return profiles.extract_profile(raw(spark, data_dir))
 
 
 def latest_rates(spark, data_dir):
+    """Rates of release ``LATEST_YEAR_RELEASE`` in its latest year, rounded, highest first."""
     return profiles.latest_rates(raw(spark, data_dir), LATEST_YEAR_RELEASE)
 
 
 def load_counts(spark, data_dir):
+    """Rows of release ``REDELIVERED_RELEASE`` landed and loaded."""
     return profiles.load_counts(raw(spark, data_dir), history(spark, data_dir), REDELIVERED_RELEASE)
 
 
@@ -341,6 +383,7 @@ def snapshot_roundtrip(spark, data_dir):
 
 
 def delete_release(spark, data_dir):
+    """The history after removing release ``REDELIVERED_RELEASE``."""
     wh = seeded_warehouse(spark, data_dir, "delete_release")
     tables.delete_release(spark, wh.history, REDELIVERED_RELEASE)
     return tables.read_history(spark, wh.history)
@@ -384,11 +427,13 @@ def history_to_mart(spark, data_dir):
 
 
 def assign_record_ids(spark, data_dir):
+    """Surrogate ids for newly computed mart keys, above every stored id."""
     computed = mart.build_mart(history(spark, data_dir))
     return upsert.assign_record_ids(computed, stored_mart(spark, data_dir))
 
 
 def stamp_audit(spark, data_dir):
+    """Audit columns stamped at ``AUDIT_NOW``; rows of ``AUDIT_UPDATED_RELEASE`` count as updated."""
     stored = stored_mart(spark, data_dir)
     updated = F.col("source_load_date") == F.lit(AUDIT_UPDATED_RELEASE)
     return upsert.stamp_audit(stored, AUDIT_NOW, updated)
