@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
+from vintagepanel.functions.columns import round_ratio_half_away, scaled
 
 NEW, REVISED, UNCHANGED, WITHDRAWN, EMPTY = "new", "revised", "unchanged", "withdrawn", "empty"
 
@@ -136,3 +137,31 @@ def late_observations(history: DataFrame) -> DataFrame:
         "entity_first_load",
         F.coalesce(F.col("later_first") < F.col("first_load"), F.lit(False)).alias("later_years"),
     )
+
+
+def release_latency(history: DataFrame) -> DataFrame:
+    """Per release: area-years it delivered first, and how late they came.
+
+    The lag of an area-year is the number of whole months from the end of
+    its year (1 January of the next year) to the release that first
+    delivered it. One row per release that delivered at least one new
+    area-year: ``first_deliveries``, ``min_lag_months``,
+    ``max_lag_months`` and ``avg_lag_months`` (2 decimals, half away from
+    zero). A hash aggregation per area-year, then one per release.
+    """
+    firsts = history.groupBy("entity", "year").agg(F.min("load_date").alias("load_date"))
+    lag = (F.year("load_date") - (F.col("year") + 1)) * 12 + F.month("load_date") - 1
+    per_release = firsts.select("load_date", lag.alias("lag")).groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("first_deliveries"),
+        F.min("lag").alias("min_lag_months"),
+        F.max("lag").alias("max_lag_months"),
+        F.sum("lag").alias("lag_total"),
+    )
+    avg = scaled(round_ratio_half_away(F.col("lag_total") * F.lit(100), F.col("first_deliveries")), 2, "decimal(10,2)")
+    return per_release.select(
+        "load_date",
+        "first_deliveries",
+        F.col("min_lag_months").cast("int").alias("min_lag_months"),
+        F.col("max_lag_months").cast("int").alias("max_lag_months"),
+        avg.alias("avg_lag_months"),
+    )

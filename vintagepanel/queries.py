@@ -291,6 +291,11 @@ def band_transitions(spark, data_dir):
     return moves(versions.latest_version(history(spark, data_dir)))
 
 
+def release_latency(spark, data_dir):
+    """Per release: area-years it delivered first and their lag in months."""
+    return revisions.release_latency(history(spark, data_dir))
+
+
 def late_observations(spark, data_dir):
     """Area-years first delivered after their area's first release."""
     return revisions.late_observations(history(spark, data_dir))
