@@ -40,7 +40,7 @@ def latest_rates(raw: DataFrame, load_date: str) -> DataFrame:
     top = rows.where(F.col("year") == rows.agg(F.max("year")).scalar())
     return top.select(
         "entity", "year", F.round(F.col(S.RAW_RATE), 2).alias(S.RATE)
-    ).orderBy(F.col(S.RATE).desc_nulls_last())
+    ).orderBy(F.col(S.RATE).desc_nulls_last(), "entity", "year")
 
 
 def history_profile(history: DataFrame) -> DataFrame:

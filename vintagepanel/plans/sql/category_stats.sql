@@ -13,3 +13,4 @@ SELECT unemployment_category, year, count(*) AS country_count,
        min(unemployment_rate) AS min_rate, max(unemployment_rate) AS max_rate
 FROM cur
 GROUP BY unemployment_category, year
+ORDER BY year DESC, avg_rate DESC, unemployment_category

@@ -11,3 +11,4 @@ WITH cur AS (
 SELECT entity, year, unemployment_rate, unemployment_category
 FROM cur
 WHERE year >= (SELECT max(year) - 33 FROM rate_mart)
+ORDER BY entity, year

@@ -4,3 +4,4 @@ SELECT entity, count(*) AS years_count, min(year) AS min_year, max(year) AS max_
 FROM rate_history
 WHERE load_date = DATE '2024-12-01'
 GROUP BY entity
+ORDER BY entity

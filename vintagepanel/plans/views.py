@@ -80,7 +80,7 @@ def category_stats(mart: DataFrame) -> DataFrame:
         F.min(S.RATE).alias("min_rate"),
         F.max(S.RATE).alias("max_rate"),
     )
-    return stats.orderBy(F.col("year").desc(), F.col("avg_rate").desc())
+    return stats.orderBy(F.col("year").desc(), F.col("avg_rate").desc(), F.col("unemployment_category"))
 
 
 def _headline(rows: DataFrame, group: list[str]) -> DataFrame:

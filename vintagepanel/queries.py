@@ -170,7 +170,7 @@ def top_trends(spark, data_dir):
 
 def category_stats(spark, data_dir):
     """Category view, stored as a table and read back."""
-    order = (F.col("year").desc(), F.col("avg_rate").desc())
+    order = (F.col("year").desc(), F.col("avg_rate").desc(), F.col("unemployment_category"))
     return _stored_view(spark, views.category_stats(stored_mart(spark, data_dir)), S.CATEGORY_VIEW, *order)
 
 
@@ -209,7 +209,8 @@ def materialize_view(spark, data_dir):
     """Store the category view under a fresh name (absent, so written)."""
     folder = run_folder(spark, "materialize_view")
     name = "category_view_" + folder.rsplit("-", 1)[-1]
-    return catalog.materialize(views.category_stats(stored_mart(spark, data_dir)), name, f"{folder}/{name}")
+    stored = catalog.materialize(views.category_stats(stored_mart(spark, data_dir)), name, f"{folder}/{name}")
+    return stored.orderBy(F.col("year").desc(), F.col("avg_rate").desc(), F.col("unemployment_category"))
 
 
 # ------------------------------------------------------ history filters
