@@ -1,5 +1,7 @@
 """Approximate statistics stay within their stated error."""
 
+import pytest
+
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -19,13 +21,14 @@ def test_distinct_areas_within_five_percent_and_exact_when_small(spark):
                 assert abs(r.areas_estimate - truth) <= 0.05 * truth
 
 
-def test_quantiles_are_data_values_within_rank_error(spark):
-    newest = latest_version(spark.read.parquet(f"{data_dir('sf0.01')}/rate_history.parquet")).cache()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_quantiles_are_data_values_within_rank_error(spark, scale):
+    newest = latest_version(spark.read.parquet(f"{data_dir(scale)}/rate_history.parquet")).cache()
     got = {r.year: r for r in approx_rate_quantiles(newest).collect()}
-    for year, rows in newest.groupBy("year").agg(F.sort_array(F.collect_list("unemployment_rate")).alias("v")).collect():
-        values = rows
+    # The test gathers each year's rates to check ranks by brute force.
+    for year, values in newest.groupBy("year").agg(F.sort_array(F.collect_list("unemployment_rate")).alias("v")).collect():
         for q, name in ((0.5, "p50"), (0.9, "p90")):
             picked = getattr(got[year], name)
             assert picked in values
             rank = sum(1 for v in values if v <= picked) / len(values)
-            assert abs(rank - q) <= 0.01 + 1.0 / len(values)
+            assert abs(rank - q) <= 0.01
