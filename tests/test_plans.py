@@ -20,8 +20,12 @@ def test_release_filter_and_latest_year_reach_the_scan(spark):
     folder = data_dir("sf0.001")
     plan = _plan(queries.rows_for_release(spark, folder))
     assert "PushedFilters: [IsNotNull(load_date), EqualTo(load_date," in plan
-    plan = _plan(queries.top_latest(spark, folder).sparkSession.read.parquet(f"{folder}/rate_mart.parquet").where("year = 2020"))
-    assert "EqualTo(year,2020)" in plan
+    from vintagepanel.plans.views import top_latest
+
+    mart = spark.read.parquet(f"{folder}/rate_mart.parquet")
+    plan = _plan(top_latest(mart))
+    assert "EqualTo(year,ScalarSubquery" in plan
+    assert "TakeOrderedAndProject" in plan
 
 
 def test_history_shuffled_once_by_entity_for_versions_and_lag(spark):
