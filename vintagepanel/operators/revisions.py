@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
-from vintagepanel.functions.columns import round_ratio_half_away, scaled
+from vintagepanel.functions.columns import micro_units, round_ratio_half_away, scaled
 
 NEW, REVISED, UNCHANGED, WITHDRAWN, EMPTY = "new", "revised", "unchanged", "withdrawn", "empty"
 
@@ -165,3 +165,47 @@ def release_latency(history: DataFrame) -> DataFrame:
         F.col("max_lag_months").cast("int").alias("max_lag_months"),
         avg.alias("avg_lag_months"),
     )
+
+
+def revision_by_age(history: DataFrame) -> DataFrame:
+    """How values change with their age, to judge when figures settle.
+
+    The age of a delivery is the number of earlier releases that already
+    delivered the same area-year (0 for its first delivery). Per age from
+    1 on: deliveries, how many were revised, unchanged, withdrawn, new
+    again or empty, and the largest and mean absolute revision (exact mean
+    of the revised values' changes, rounded half away from zero to six
+    decimals). The age comes from the same per-observation window as the
+    previous value, so no extra shuffle is needed.
+    """
+    before = Window.partitionBy("entity", "year").orderBy("load_date")
+    aged = with_known_before(history).withColumn("age", F.row_number().over(before) - 1)
+    old, new = F.col("old_rate"), F.col(S.RATE)
+    rows = aged.where(F.col("age") >= 1).select("age", _status(old, new).alias("status"), F.abs(new - old).alias("change"))
+    status = F.col("status")
+    revised_change = F.when(status == REVISED, F.col("change"))
+    out = rows.groupBy("age").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(status == REVISED).alias("revised_count"),
+        F.count_if(status == UNCHANGED).alias("unchanged_count"),
+        F.count_if(status == WITHDRAWN).alias("withdrawn_count"),
+        F.count_if(status == NEW).alias("new_count"),
+        F.count_if(status == EMPTY).alias("empty_count"),
+        F.max(revised_change).alias("max_abs_revision"),
+        F.sum(micro_units(revised_change)).alias("revision_micro"),
+    )
+    mean = F.when(
+        F.col("revised_count") > 0,
+        scaled(round_ratio_half_away(F.col("revision_micro"), F.col("revised_count")), 6, "decimal(11,6)"),
+    )
+    return out.select(
+        F.col("age").cast("int").alias("age"),
+        "deliveries",
+        "revised_count",
+        "unchanged_count",
+        "withdrawn_count",
+        "new_count",
+        "empty_count",
+        "max_abs_revision",
+        mean.alias("mean_abs_revision"),
+    )

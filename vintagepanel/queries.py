@@ -297,6 +297,11 @@ def release_latency(spark, data_dir):
     return revisions.release_latency(history(spark, data_dir))
 
 
+def revision_by_age(spark, data_dir):
+    """Per age of a value (releases since its first delivery): how it gets revised."""
+    return revisions.revision_by_age(history(spark, data_dir))
+
+
 def late_observations(spark, data_dir):
     """Area-years first delivered after their area's first release."""
     return revisions.late_observations(history(spark, data_dir))
