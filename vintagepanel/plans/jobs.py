@@ -142,9 +142,15 @@ def load_release(
 # ------------------------------------------------------------------ mart
 
 
-def publish_mart(spark: SparkSession, wh: Warehouse, run_time: dt.datetime | None = None) -> DataFrame:
-    """Build the mart from the whole history and upsert it as a new version."""
-    history = tables.read_history(spark, wh.history)
+def publish_mart(
+    spark: SparkSession, wh: Warehouse, run_time: dt.datetime | None = None, history: DataFrame | None = None
+) -> DataFrame:
+    """Build the mart from the whole history and upsert it as a new version.
+
+    ``history`` defaults to the warehouse's history table.
+    """
+    if history is None:
+        history = tables.read_history(spark, wh.history)
     computed = build_mart(history)
     if tables.latest_version_path(spark, wh.mart) is None:
         stored = spark.createDataFrame([], S.MART_SCHEMA)

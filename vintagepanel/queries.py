@@ -433,8 +433,8 @@ def mart_upsert(spark, data_dir):
 
 def history_to_mart(spark, data_dir):
     """Compute the mart from the history and upsert it into the stored mart."""
-    wh = seeded_warehouse(spark, data_dir, "history_to_mart", with_mart=True)
-    return jobs.publish_mart(spark, wh)
+    wh = seeded_warehouse(spark, data_dir, "history_to_mart", with_mart=True, with_history=False)
+    return jobs.publish_mart(spark, wh, history=history(spark, data_dir))
 
 
 def assign_record_ids(spark, data_dir):
