@@ -69,11 +69,17 @@ def fit_ftrl(
     """
     if not len(rows):
         return ToxicityModel(np.empty(0, np.uint32), np.empty(0), 0.0)
-    seen, inverse, counts = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
-    frequent = counts >= min_documents
-    renumbered = np.where(frequent, np.cumsum(frequent) - 1, -1)[inverse]
-    documents = [x[x >= 0] for x in np.split(renumbered, np.cumsum([len(r) for r in rows])[:-1])]
-    z, n = np.zeros(frequent.sum()), np.zeros(frequent.sum())
+    every = np.concatenate(rows)
+    every.sort()
+    # In sorted order, a feature of enough documents equals the one so many places further.
+    frequent = np.unique(every[min_documents - 1 :][every[min_documents - 1 :] == every[: len(every) - min_documents + 1]])
+    del every
+    documents = []
+    for row in rows:
+        at = np.searchsorted(frequent, row)
+        at[at == len(frequent)] = 0
+        documents.append(at[frequent[at] == row].astype(np.int32) if len(frequent) else at[:0])
+    z, n = np.zeros(len(frequent)), np.zeros(len(frequent))
     rate = float(np.clip(np.mean(labels), 0.001, 0.999))
     bias = np.log(rate / (1 - rate))
     bias_n = 0.0
@@ -93,7 +99,7 @@ def fit_ftrl(
             bias_n += g * g
             bias -= 0.1 * g / (1 + np.sqrt(bias_n))
     w = weights(z, n)
-    return ToxicityModel(seen[frequent][w != 0], w[w != 0], float(bias))
+    return ToxicityModel(frequent[w != 0], w[w != 0], float(bias))
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
@@ -115,11 +121,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .mapInPandas(featurize, "doc_id long, label int, features binary")
-        .toPandas()
-        .assign(order=lambda x: pd.util.hash_array(x["doc_id"].to_numpy()))
-        .sort_values(["order", "features"])
+        .toArrow()
     )
-    return fit_ftrl([np.frombuffer(x, np.uint32) for x in rows["features"]], rows["label"].to_numpy(float))
+    order = np.argsort(pd.util.hash_array(rows["doc_id"].to_numpy()), kind="stable")
+    features = rows["features"].combine_chunks()
+    return fit_ftrl([np.frombuffer(features[k].as_buffer(), np.uint32) for k in order], rows["label"].to_numpy()[order].astype(float))
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score") -> DataFrame:
