@@ -68,7 +68,9 @@ def _matrix(codes: pd.Series) -> np.ndarray:
 
 def _best(lists: Column, size: int) -> Column:
     """The nearest of several lists without repeats; ties go to smaller ids."""
-    return F.slice(F.sort_array(F.array_distinct(F.flatten(lists)), asc=False), 1, size)
+    new = lambda s: F.filter(s, lambda x, i: (i == 0) | (x != F.get(s, i - 1)))
+    in_order = F.sort_array(F.flatten(lists), asc=False)
+    return F.slice(F.element_at(F.transform(F.array(in_order), new), 1), 1, size)
 
 
 def _first_lists(small: DataFrame, rows: int, degree: int, landmarks_each: int) -> DataFrame:
