@@ -21,6 +21,15 @@ def test_distinct_areas_within_five_percent_and_exact_when_small(spark):
                 assert abs(r.areas_estimate - truth) <= 0.05 * truth
 
 
+def test_distinct_areas_of_a_small_and_a_very_large_release(spark):
+    # Made-up releases: 60 areas, each twice, and 200,000 areas.
+    small = spark.range(120).selectExpr("date'2025-01-01' AS load_date", "concat('a', id % 60) AS entity")
+    large = spark.range(200_000).selectExpr("date'2025-02-01' AS load_date", "concat('a', id) AS entity")
+    found = {r.load_date.month: r.areas_estimate for r in approx_distinct_areas(small.union(large)).collect()}
+    assert found[1] == 60
+    assert abs(found[2] - 200_000) <= 10_000
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_quantiles_are_data_values_within_rank_error(spark, scale):
     newest = latest_version(spark.read.parquet(f"{data_dir(scale)}/rate_history.parquet")).cache()

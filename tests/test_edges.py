@@ -78,13 +78,12 @@ def test_null_rate_sorts_first_in_top_view(spark):
     assert [r.entity for r in top] == ["B", "A"]
 
 
-@pytest.mark.parametrize("strategy", ["window", "buckets"])
-def test_near_half_mean_rounds_down(spark, strategy):
+def test_near_half_mean_rounds_down(spark):
     many = spark.range(29_999).select(
         F.concat(F.lit("h"), F.col("id").cast("string")).alias("entity"),
         F.lit(2020).alias("year"),
         F.lit(D("5.005000")).cast(S.RATE_TYPE).alias(S.RATE),
     )
     one = spark.createDataFrame([("z", 2020, D("5.004999"))], "entity string, year int, unemployment_rate decimal(10,6)")
-    out = with_year_statistics(many.unionByName(one), strategy=strategy)
+    out = with_year_statistics(many.unionByName(one))
     assert {r.global_avg_year for r in out.select("global_avg_year").distinct().collect()} == {D("5.00")}

@@ -67,12 +67,12 @@ panels = st.lists(
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(panel=panels, strategy=st.sampled_from(["window", "buckets"]))
-def test_year_statistics_match_brute_force(spark, panel, strategy):
+@given(panel=panels)
+def test_year_statistics_match_brute_force(spark, panel):
     # Made-up panels with ties, negative rates and single-row years.
     df = spark.createDataFrame(panel, PANEL)
     got = {
         (r.entity, r.year): (r.global_avg_year, r.diff_from_global_avg, r.rank_by_year, r.percentile_by_year)
-        for r in with_year_statistics(df, strategy=strategy).collect()
+        for r in with_year_statistics(df).collect()
     }
     assert got == _brute_force(panel)

@@ -1,12 +1,13 @@
-"""The window and the bucketed strategies give identical year statistics."""
+"""Bucketed year statistics equal those of plain windows over each year."""
 
 from decimal import Decimal
 
-import pytest
 from conftest import spark_rows
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from vintagepanel.operators.versions import latest_version
-from vintagepanel.operators.yearstats import with_positions, with_year_statistics
+from vintagepanel.operators.yearstats import with_positions, with_year_means, with_year_statistics
 
 PANEL = "entity string, year int, unemployment_rate decimal(10,6)"
 
@@ -15,14 +16,20 @@ def _rows(df):
     return sorted(spark_rows(df)[1], key=lambda r: (r[0], r[1]))
 
 
-def test_strategies_agree_on_the_history(spark, sf):
+def test_ranks_equal_windows_over_the_history(spark, sf):
     newest = latest_version(spark.read.parquet(f"{sf}/rate_history.parquet")).cache()
-    window = with_year_statistics(newest, strategy="window")
-    buckets = with_year_statistics(newest, strategy="buckets")
-    assert _rows(window) == _rows(buckets)
+    by_rate = Window.partitionBy("year").orderBy(F.desc("unemployment_rate"))
+    want = newest.select("entity", "year", F.rank().over(by_rate).alias("rank"))
+    assert _rows(with_year_statistics(newest).select("entity", "year", "rank_by_year")) == _rows(want)
 
 
-def test_strategies_agree_on_built_rows(spark):
+def test_means_alone_equal_the_full_statistics(spark, sf):
+    newest = latest_version(spark.read.parquet(f"{sf}/rate_history.parquet")).cache()
+    columns = ["entity", "year", "global_avg_year", "diff_from_global_avg"]
+    assert _rows(with_year_means(newest).select(columns)) == _rows(with_year_statistics(newest).select(columns))
+
+
+def test_figures_of_built_rows(spark):
     # Made-up rows: ties, a bucket edge, negative and large rates, a year
     # with one row and a rate shared by many entities.
     rows = [
@@ -34,10 +41,7 @@ def test_strategies_agree_on_built_rows(spark):
         ("f", 2021, Decimal("7.000000")),
     ] + [(f"h{i:03d}", 2022, Decimal("5.005000")) for i in range(40)] + [("z", 2022, Decimal("5.004999"))]
     panel = spark.createDataFrame(rows, PANEL)
-    window = _rows(with_year_statistics(panel, strategy="window"))
-    buckets = _rows(with_year_statistics(panel, strategy="buckets"))
-    assert window == buckets
-    by_entity = {r[0]: r for r in window}
+    by_entity = {r[0]: r for r in _rows(with_year_statistics(panel))}
     # entity, year, rate, mean, deviation, rank, percentile
     assert by_entity["e"][5:] == (1, Decimal("1.000"))
     assert by_entity["b"][5:] == by_entity["c"][5:] == (2, Decimal("0.500"))
@@ -47,10 +51,9 @@ def test_strategies_agree_on_built_rows(spark):
     assert by_entity["z"][3] == Decimal("5.00")
 
 
-@pytest.mark.parametrize("strategy", ["window", "buckets"])
-def test_positions_leave_nulls_unranked(spark, strategy):
+def test_positions_leave_nulls_unranked(spark):
     rows = [("a", 1, Decimal("1.0")), ("b", 1, None), ("c", 1, Decimal("2.0"))]
     df = spark.createDataFrame(rows, "entity string, load_date int, unemployment_rate decimal(10,6)")
-    out = {r["entity"]: r for r in with_positions(df, ["load_date"], "unemployment_rate", strategy).collect()}
+    out = {r["entity"]: r for r in with_positions(df, ["load_date"], "unemployment_rate").collect()}
     assert out["a"]["higher"] == 1 and out["c"]["higher"] == 0
     assert out["b"]["higher"] is None

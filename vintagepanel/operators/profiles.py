@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
-from vintagepanel.operators.yearstats import strategy_for_source, with_positions
+from vintagepanel.operators.yearstats import with_positions
 from vintagepanel.functions.columns import decimal_mean, exact_mean, micro_units
 
 
@@ -113,16 +113,15 @@ def latest_rates_history(history: DataFrame) -> DataFrame:
 
     ``position`` is 1 + the number of the release's latest-year rows with
     a higher rounded rate; NULL rates get no position. The ranking uses
-    :func:`~vintagepanel.operators.yearstats.with_positions`, which falls
-    back to bounded bucketed aggregates when a release is too large for
-    one window task.
+    :func:`~vintagepanel.operators.yearstats.with_positions`, whose tasks are
+    bounded however large a release is.
     """
     last_year = history.groupBy("load_date").agg(F.max("year").alias("year"))
     # One row per release: small enough to broadcast whatever the data size.
     rows = history.join(F.broadcast(last_year), ["load_date", "year"]).select(
         "load_date", "entity", "year", F.round(F.col(S.RATE), 2).cast("decimal(10,2)").alias(S.RATE)
     )
-    ranked = with_positions(rows, ["load_date"], S.RATE, strategy_for_source(history))
+    ranked = with_positions(rows, ["load_date"], S.RATE)
     return ranked.select(
         "load_date",
         "entity",
@@ -132,35 +131,14 @@ def latest_rates_history(history: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_areas(history: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct areas per release.
+def approx_distinct_areas(history: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct areas per release, from one scan.
 
-    A HyperLogLog++ sketch per release (relative standard deviation
-    ``rsd``) is merged across tasks. Sketches are least reliable for small
-    counts, so releases estimated below ``exact_below`` are counted
-    exactly in a second pass that reads only those releases; when there
-    are none, the history is scanned once.
+    A theta sketch per release is merged across tasks. It is exact up to
+    ``2 ** log_entries`` areas (16,384) and within about 1 % beyond.
     """
-    from vintagepanel.session import checkpoint_root
-
-    checkpoint_root(history.sparkSession)
-    # One row per release.
-    est = (
-        history.groupBy("load_date")
-        .agg(F.approx_count_distinct("entity", rsd).alias("estimate"))
-        .checkpoint(eager=True)
-    )
-    small = [r[0] for r in est.where(F.col("estimate") < exact_below).select("load_date").collect()]
-    if not small:
-        return est.select("load_date", F.col("estimate").cast("bigint").alias("areas_estimate"))
-    exact = (
-        history.where(F.col("load_date").isin(small))
-        .groupBy("load_date")
-        .agg(F.count_distinct("entity").alias("exact"))
-    )
-    return est.join(exact, "load_date", "left").select(
-        "load_date", F.coalesce("exact", "estimate").cast("bigint").alias("areas_estimate")
-    )
+    sketch = F.theta_sketch_agg("entity", log_entries)
+    return history.groupBy("load_date").agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("areas_estimate"))
 
 
 def approx_rate_quantiles(newest: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -22,17 +22,12 @@ rows is a skewed join key that adaptive execution splits.
 All sums are exact integers (rates in millionths), so the published
 decimals are rounded exactly once.
 
-Those extra stages cost a fixed overhead that only pays off once a year
-holds more rows than one task should sort. :func:`with_year_statistics`
-therefore measures the largest group first (one small aggregation) and
-uses plain windows per year while it stays below
-:data:`WINDOW_ROWS_LIMIT`, the bucketed aggregates beyond it. Both give
-identical results.
+Where only the yearly mean is wanted, its one row a year is broadcast instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
@@ -40,9 +35,6 @@ from vintagepanel.functions import columns as C
 
 _BUCKET = "__rate_bucket"
 
-#: Largest group (rows of one year) still ranked with a plain window.
-WINDOW_ROWS_LIMIT = 2_000_000
-
 
 def value_counts(df: DataFrame, group: list[str], value: str) -> DataFrame:
     """Rows per ``(group..., value)`` among non-null values, with the bucket."""
@@ -112,69 +104,43 @@ def year_totals(panel: DataFrame, year: str = "year", rate: str = S.RATE) -> Dat
     )
 
 
-def largest_group(df: DataFrame, group: list[str], value: str) -> int:
-    """Rows with a value in the largest group (one small aggregation)."""
-    sizes = df.where(F.col(value).isNotNull()).groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    found = sizes.agg(F.max("n")).first()
-    return int(found[0] or 0) if found else 0
+def with_positions(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """``df`` plus, per row, the rows of its group with a lower and a higher
+    value, the group's count of values and their exact sum in millionths."""
+    positions = value_positions(df, group, value).drop("n")
+    return df.join(positions, [*group, value], "left")
 
 
-def strategy_for_source(source: DataFrame) -> str:
-    """Strategy from an upper bound: no group holds more rows than the source.
+def with_year_means(panel: DataFrame, year: str = "year", rate: str = S.RATE) -> DataFrame:
+    """Attach ``global_avg_year`` and ``diff_from_global_avg`` only.
 
-    Counting a Parquet scan reads only file footers, so this is cheap for a
-    table read straight from storage.
+    The totals have one row a year, so they are broadcast and the panel keeps
+    its partitioning.
     """
-    return "window" if source.count() <= WINDOW_ROWS_LIMIT else "buckets"
-
-
-def choose_strategy(df: DataFrame, group: list[str], value: str, strategy: str = "auto") -> str:
-    """``window`` when the largest group fits one task, else ``buckets``."""
-    if strategy != "auto":
-        return strategy
-    return "window" if largest_group(df, group, value) <= WINDOW_ROWS_LIMIT else "buckets"
-
-
-def window_positions(df: DataFrame, group: list[str], value: str) -> DataFrame:
-    """``df`` plus ``lower, higher, year_n, year_micro`` from windows per group."""
-    rated = F.col(value).isNotNull()
-    whole = Window.partitionBy(*group)
-    desc = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_last())
-    asc = Window.partitionBy(*group).orderBy(F.col(value).asc_nulls_last())
-    return df.select(
-        *df.columns,
-        F.when(rated, F.rank().over(asc) - 1).alias("lower"),
-        F.when(rated, F.rank().over(desc) - 1).alias("higher"),
-        F.count(value).over(whole).alias("year_n"),
-        F.sum(C.micro_units(F.col(value))).over(whole).alias("year_micro"),
+    return panel.join(F.broadcast(year_totals(panel, year, rate)), year, "left").select(
+        *[panel[c] for c in panel.columns], *_mean_columns(rate)
     )
 
 
-def with_positions(df: DataFrame, group: list[str], value: str, strategy: str = "auto") -> DataFrame:
-    """``df`` plus, per row, the rows of its group with a lower and a higher
-    value, the group's count of values and their exact sum in millionths."""
-    if choose_strategy(df, group, value, strategy) == "window":
-        return window_positions(df, group, value)
-    positions = value_positions(df, group, value).drop("n")
-    return df.join(positions, [*group, value], "left")
+def _mean_columns(rate: str) -> list[Column]:
+    return [
+        C.decimal_mean(F.col("year_micro"), F.col("year_n")).alias("global_avg_year"),
+        C.mean_deviation_value(C.micro_units(F.col(rate)), F.col("year_micro"), F.col("year_n")).alias(
+            "diff_from_global_avg"
+        ),
+    ]
 
 
-def with_year_statistics(
-    panel: DataFrame, year: str = "year", rate: str = S.RATE, strategy: str = "auto"
-) -> DataFrame:
+def with_year_statistics(panel: DataFrame, year: str = "year", rate: str = S.RATE) -> DataFrame:
     """Attach ``global_avg_year, diff_from_global_avg, rank_by_year,
     percentile_by_year`` (published types) to every row of ``panel``.
 
-    ``panel`` holds one row per entity and year with a non-null rate;
-    ``strategy`` is ``auto``, ``window`` or ``buckets``.
+    ``panel`` holds one row per entity and year with a non-null rate.
     """
-    joined = with_positions(panel, [year], rate, strategy)
+    joined = with_positions(panel, [year], rate)
     return joined.select(
         *[F.col(c) for c in panel.columns],
-        C.decimal_mean(F.col("year_micro"), F.col("year_n")).alias("global_avg_year"),
-        C.mean_deviation_value(C.micro_units(F.col(rate)), F.col("year_micro"), F.col("year_n")).alias(
-            "diff_from_global_avg"
-        ),
+        *_mean_columns(rate),
         (F.col("higher") + F.lit(1)).cast("int").alias("rank_by_year"),
         C.percent_rank_value(F.col("lower"), F.col("year_n")).alias("percentile_by_year"),
     )

@@ -6,8 +6,8 @@ Plan shape (see ``build_mart(...).explain()``):
   (window per entity and year) and the previous-year lookup (window per
   entity ordered by year) both run on that partitioning and on one sort;
 * yearly mean, rank and percent rank come from
-  :mod:`vintagepanel.operators.yearstats`: per-year windows for small
-  inputs, bucketed aggregates with bounded partitions for large ones;
+  :mod:`vintagepanel.operators.yearstats`: bucketed aggregates whose
+  partitions are bounded however large a year is;
 * labels and casts are narrow projections applied last, so every
   comparison uses unrounded values and each published decimal is rounded
   exactly once (half away from zero).
@@ -24,7 +24,7 @@ from vintagepanel import schemas as S
 from vintagepanel.functions import columns as C
 from vintagepanel.operators.series import with_labels, with_previous
 from vintagepanel.operators.versions import latest_version
-from vintagepanel.operators.yearstats import strategy_for_source, with_year_statistics
+from vintagepanel.operators.yearstats import with_year_means, with_year_statistics
 from vintagepanel.session import checkpoint_root
 
 
@@ -33,28 +33,18 @@ def newest_with_previous(history: DataFrame, as_of: str | dt.date | None = None)
     return with_previous(latest_version(history, as_of))
 
 
-def build_mart(
-    history: DataFrame, as_of: str | dt.date | None = None, strategy: str = "auto"
-) -> DataFrame:
+def build_mart(history: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
     """Compute the mart's business columns from the whole history.
 
     With ``as_of`` the computation only sees releases dated on or before
     it, which reproduces what a run at that release computed.
 
-    ``strategy`` picks how yearly ranks are computed (see
-    :mod:`vintagepanel.operators.yearstats`); ``auto`` takes per-year
-    windows when the history itself is small enough that no year can
-    outgrow one task, and the bucketed aggregates otherwise. The bucketed
-    path reads the per-entity panel twice, so it first checkpoints it to
-    the session's checkpoint folder (one pass over the history, and a
-    lost executor does not force a recomputation).
+    The yearly ranks read the per-entity panel twice, so it is checkpointed
+    to the session's checkpoint folder first: one pass over the history, and
+    a lost executor does not force a recomputation.
     """
-    panel = with_labels(newest_with_previous(history, as_of))
-    if strategy == "auto":
-        strategy = strategy_for_source(history)
-    if strategy == "buckets":
-        panel = _checkpointed(panel)
-    return with_year_statistics(panel, strategy=strategy).select(*S.MART_BUSINESS_COLUMNS)
+    panel = _checkpointed(with_labels(newest_with_previous(history, as_of)))
+    return with_year_statistics(panel).select(*S.MART_BUSINESS_COLUMNS)
 
 
 def previous_rate(history: DataFrame) -> DataFrame:
@@ -69,24 +59,19 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def newest_with_year_statistics(history: DataFrame, strategy: str = "auto") -> DataFrame:
+def newest_with_year_statistics(history: DataFrame) -> DataFrame:
     """Newest versions with published yearly mean, deviation, rank, percentile."""
-    if strategy == "auto":
-        strategy = strategy_for_source(history)
-    newest = latest_version(history)
-    if strategy == "buckets":
-        newest = _checkpointed(newest)
-    return with_year_statistics(newest, strategy=strategy)
+    return with_year_statistics(_checkpointed(latest_version(history)))
 
 
 def year_mean(history: DataFrame) -> DataFrame:
     """Newest versions with the unweighted mean rate of their year (2 dp)."""
-    return newest_with_year_statistics(history).select("entity", "year", S.RATE, "global_avg_year")
+    return with_year_means(_checkpointed(latest_version(history))).select("entity", "year", S.RATE, "global_avg_year")
 
 
 def mean_deviation(history: DataFrame) -> DataFrame:
     """Newest versions with their distance from the year's exact mean (2 dp)."""
-    return newest_with_year_statistics(history).select("entity", "year", S.RATE, "diff_from_global_avg")
+    return with_year_means(_checkpointed(latest_version(history))).select("entity", "year", S.RATE, "diff_from_global_avg")
 
 
 def year_rank(history: DataFrame) -> DataFrame:
