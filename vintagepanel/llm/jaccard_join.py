@@ -202,6 +202,9 @@ def similar_documents(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    kept = similar_documents(docs, text).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of similar ones.
+
+    Documents without an id stay. Rows that share an id stay or go together.
+    """
+    others = similar_documents(docs, text).where("doc_id <> component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)

@@ -231,21 +231,23 @@ def mix_sources(
         .join(cuts.alias("c"), F.col("p.source").eqNullSafe(F.col("c.source")) & (F.col("p.block") == F.col("c.block")), "left")
         .select("p.*", "q.draws", "c.chosen")
     )
-    plan = stored(plan, "mix-places").withColumnsRenamed({"source": "__of", "block": "__block"})
+    # In one struct, so that no column of the documents clashes with the plan's.
+    plan = stored(plan, "mix-places").select(F.struct("*").alias("__plan"))
 
     spot = F.xxhash64(F.lit(seed), "doc_id", F.xxhash64(text))
-    last_round = F.when(F.col("part") & ~F.coalesce(F.array_contains("chosen", F.col("__spot")), F.lit(False)), F.col("rounds")).otherwise(F.lit(MOST_REPEATS))
-    kept = F.filter("draws", lambda d: d["round"] <= last_round)
+    p = F.col("__plan")
+    chosen = F.coalesce(F.array_contains(p["chosen"], F.col("__spot")), F.lit(False))
+    last_round = F.when(p["part"] & ~chosen, p["rounds"]).otherwise(F.lit(MOST_REPEATS))
+    kept = F.filter(p["draws"], lambda d: d["round"] <= last_round)
     mix = F.struct(
         F.col("__size").alias("size"),
-        F.col("source_size"),
-        F.col("target"),
+        p["source_size"].alias("source_size"),
+        p["target"].alias("target"),
         F.coalesce(F.transform(kept, lambda d: d["shard"]), F.array().cast("array<int>")).alias("places"),
     )
     rows = docs.drop("mix").withColumns({"__spot": spot, "__size": word_count(F.col(text))})
-    return rows.join(plan, F.col("source").eqNullSafe(F.col("__of")) & (F.pmod("__spot", F.lit(blocks)) == F.col("__block"))).select(
-        *[rows[c] for c in docs.columns if c != "mix"], mix.alias("mix")
-    )
+    same_block = F.col("source").eqNullSafe(p["source"]) & (F.pmod("__spot", F.lit(blocks)) == p["block"])
+    return rows.join(plan, same_block).select(*[c for c in docs.columns if c != "mix"], mix.alias("mix"))
 
 
 def mixed_rows(mixed: DataFrame) -> DataFrame:
