@@ -39,3 +39,13 @@ def test_cli_commands(spark, tmp_path, capsys):
     snapshots.write_snapshots(raw.where(F.col("load_date") == "2025-02-01"), landed)
     assert main(["rebuild", "--warehouse", str(tmp_path / "fresh"), "--snapshots", landed]) == 0
     assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"releases": 1, "rejected": 0}
+
+
+def test_rejected_release_exits_with_an_error(tmp_path, spark, capsys):
+    csv = tmp_path / "bad.csv"
+    # Made-up extract with an impossible rate; no mart is stored yet.
+    csv.write_text(HEADER + "\nNordby,NBE,2023,123456.0\n", encoding="utf-8")
+    command = ["run-release", "--warehouse", str(tmp_path / "empty"), "--csv", str(csv), "--load-date", "2025-07-01"]
+    assert main(command) == 2
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert out["valid"] is False and out["mart_rows"] == 0

@@ -32,9 +32,9 @@ def _csv(path, rows):
 def test_monthly_run_twice_equals_once(spark, tmp_path):
     wh = _seed(spark, str(tmp_path / "wh"))
     csv = _csv(tmp_path / "r.csv", [("Zeta, North", "ZZN", 2024, 5.5), ("Zeta, North", "ZZN", 2023, 6.25)])
-    once = jobs.run_release(spark, wh, csv, "2025-07-01", dt.datetime(2025, 7, 2))
+    _, once = jobs.run_release(spark, wh, csv, "2025-07-01", dt.datetime(2025, 7, 2))
     once_rows = sorted(map(tuple, once.select(*BUSINESS).collect()), key=str)
-    twice = jobs.run_release(spark, wh, csv, "2025-07-01", dt.datetime(2025, 7, 3))
+    _, twice = jobs.run_release(spark, wh, csv, "2025-07-01", dt.datetime(2025, 7, 3))
     assert sorted(map(tuple, twice.select(*BUSINESS).collect()), key=str) == once_rows
     assert twice.where("entity = 'Zeta, North'").count() == 2
     views = {v: jobs.read_view(spark, wh, v).count() for v in (S.TOP_VIEW, S.TRENDS_VIEW, S.CATEGORY_VIEW)}

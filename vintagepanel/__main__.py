@@ -42,8 +42,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     wh = jobs.Warehouse(args.warehouse.rstrip("/"))
     if args.command == "run-release":
-        mart = jobs.run_release(spark, wh, args.csv, args.load_date)
-        print(json.dumps({"mart_rows": mart.count()}))
+        result, mart = jobs.run_release(spark, wh, args.csv, args.load_date)
+        rows = mart.count() if mart is not None else 0
+        print(json.dumps({"valid": result.valid, "violations": result.violations, "mart_rows": rows}))
+        return 0 if result.valid else 2
     elif args.command == "load-release":
         raw = snapshots.read_snapshot(spark, wh.snapshots, args.load_date)
         result = jobs.load_release(spark, wh, raw, args.load_date)

@@ -200,15 +200,20 @@ def read_view(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
 
 def run_release(
     spark: SparkSession, wh: Warehouse, csv_path: str, load_date: str, run_time: dt.datetime | None = None
-) -> DataFrame:
-    """One release end to end; returns the stored mart after the run."""
+) -> tuple[LoadResult, DataFrame | None]:
+    """One release end to end.
+
+    Returns the verdict on the release and the stored mart after the run, which
+    is None where a rejected release is the first one.
+    """
     run_time = run_time or utc_now()
     landing = land_extract(spark, wh, csv_path, load_date)
     result = load_release(spark, wh, landing.snapshot, load_date, run_time)
     if result.valid:
         publish_mart(spark, wh, run_time)
         refresh_views(spark, wh)
-    return tables.read_mart(spark, wh.mart)
+    stored = result.valid or files.exists(spark, wh.mart)
+    return result, tables.read_mart(spark, wh.mart) if stored else None
 
 
 def release_dates(raw: DataFrame) -> list[str]:
