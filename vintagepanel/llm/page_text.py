@@ -274,7 +274,7 @@ _SIDE = (
     '<div class="ad">', '<div class="advert banner">', '<div class="ads sponsored">', '<div class="promo">', '<aside>', '<aside class="sidebar">',
     '<div id="sidebar">', '<div class="cookie notice">', '<div class="consent-banner">', '<div role="alert" class="notice">', '<div class="newsletter signup">',
     '<form>', '<form class="search">', '<div class="share social">', "<header>", '<div id="header">', '<div class="subscribe popup">',
-)
+)
 _COMMENTS = ('<section class="comments">', '<div id="comments">', '<ol class="comment-list">', '<div class="comment reply">', '<div class="discussion responses">')
 _FOOT = ("<footer>", '<div id="footer">', '<div class="footer copyright">')
 
