@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
-from vintagepanel.operators import checks, conform, profiles, revisions, versions
+from vintagepanel.operators import checks, conform, membership, profiles, revisions, versions
 from vintagepanel.plans import jobs, mart, reconcile, upsert, views
 from vintagepanel.session import run_folder, table_path
 from vintagepanel.sources import catalog, snapshots, tables
@@ -307,8 +307,14 @@ def late_observations(spark, data_dir):
     return revisions.late_observations(history(spark, data_dir))
 
 
+def aggregate_consistency(spark, data_dir):
+    """Current rate of each aggregate area against those of its member areas, per year."""
+    members = spark.read.parquet(table_path(data_dir, "area_members"))
+    return membership.aggregate_consistency(versions.latest_version(history(spark, data_dir)), members)
+
+
 def approx_distinct_areas(spark, data_dir):
-    """Estimated distinct areas per release (exact for small releases)."""
+    """Estimated distinct areas per release (exact up to 16,384)."""
     return profiles.approx_distinct_areas(history(spark, data_dir))
 
 
