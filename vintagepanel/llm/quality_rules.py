@@ -199,4 +199,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> R
 
 def score_texts(docs: DataFrame, model: RuleEnsemble, text: str = "text", into: str = "score") -> DataFrame:
     """Add each whole text's quality between 0 and 1 as column ``into``; NULL counts as empty."""
-    return with_statistics(docs, text, "__statistics").withColumn(into, model.column("__statistics")).drop("__statistics")
+    # The partition's number isn't used. It keeps Spark from moving a filter on the score below
+    # the statistics, where each rule would compute its own again from the text.
+    fixed = F.struct("__statistics.*", F.spark_partition_id().alias("partition"))
+    rows = with_statistics(docs, text, "__statistics").withColumn("__statistics", fixed)
+    return rows.withColumn(into, model.column("__statistics")).drop("__statistics")
