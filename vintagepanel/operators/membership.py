@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
@@ -54,3 +54,41 @@ def aggregate_consistency(newest: DataFrame, members: DataFrame) -> DataFrame:
         ).alias("difference"),
         F.when(reported, F.col(S.RATE).between(F.col("lowest"), F.col("highest"))).alias("within_range"),
     )
+
+
+def regional_differences(newest: DataFrame, members: DataFrame) -> DataFrame:
+    """Level and volatility of the rates of each aggregate's member areas.
+
+    A member's level is its mean rate over the years of its memberships; its
+    volatility is the mean absolute change from one observed year to the next, and
+    undefined for a single year. ``members`` of the result counts the areas that have
+    a level. Aggregates without any keep a row of NULLs.
+
+    Rates are spread by member area up to the last step, so an aggregate that covers
+    half of all areas is no hot key.
+    """
+    rates = newest.select(F.col("entity").alias("member_entity"), "year", F.col(S.RATE).alias("rate"))
+    covered = (F.col("year") >= F.col("from_year")) & (F.col("to_year").isNull() | (F.col("year") <= F.col("to_year")))
+    yearly = (
+        members.join(rates, "member_entity")
+        .where(covered)
+        .groupBy("aggregate_entity", "member_entity", "year")
+        .agg(F.first("rate").alias("rate"))
+    )
+    in_order = Window.partitionBy("aggregate_entity", "member_entity").orderBy("year")
+    mean = lambda value: F.sum(value).cast("double") / F.count(value)
+    by_member = (
+        yearly.withColumn("step", F.abs(F.col("rate") - F.lag("rate").over(in_order)))
+        .groupBy("aggregate_entity", "member_entity")
+        .agg(mean("rate").alias("level"), F.when(F.count("step") > 0, F.sum("step").cast("double") / F.greatest(F.count("step"), F.lit(1))).alias("volatility"))
+    )
+    figures = by_member.groupBy("aggregate_entity").agg(
+        F.count("level").alias("members"),
+        F.avg("level").alias("mean_level"),
+        F.min("level").alias("lowest_level"),
+        F.max("level").alias("highest_level"),
+        F.avg("volatility").alias("mean_volatility"),
+        F.max("volatility").alias("highest_volatility"),
+    )
+    aggregates = members.select("aggregate_entity").distinct()
+    return aggregates.join(figures, "aggregate_entity", "left").withColumn("members", F.coalesce("members", F.lit(0)).cast("bigint"))

@@ -73,3 +73,29 @@ def current_mart(mart: DataFrame) -> DataFrame:
     the newest stored version.
     """
     return newest_rows(mart, ["entity", "year"], "source_load_date")
+
+
+def condense_history(history: DataFrame) -> DataFrame:
+    """Validity periods of every observation, without the rows that repeat a value.
+
+    Consecutive deliveries of one ``(entity, year)`` with equal code and rate form a
+    period from ``valid_from`` up to, but not including, ``valid_to`` (NULL: still
+    valid); ``deliveries`` counts its rows. A withdrawn value (NULL rate) leaves the
+    older one in force. The panel known at a date D is the periods that contain D.
+
+    All windows share one exchange, and only rows that start a period leave it.
+    """
+    rows = drop_missing_rate(history).select("entity", "code", "year", S.RATE, "load_date")
+    key = Window.partitionBy("entity", "year")
+    w = key.orderBy("load_date")
+    same = F.lag(S.RATE).over(w).eqNullSafe(F.col(S.RATE)) & F.lag("code").over(w).eqNullSafe(F.col("code"))
+    starts = rows.select("*", same.alias("same"), F.row_number().over(w).alias("at"), F.count("*").over(key).alias("rows")).where("NOT same")
+    return starts.select(
+        "entity",
+        "code",
+        "year",
+        S.RATE,
+        F.col("load_date").alias("valid_from"),
+        F.lead("load_date").over(w).alias("valid_to"),
+        (F.coalesce(F.lead("at").over(w), F.col("rows") + 1) - F.col("at")).cast("bigint").alias("deliveries"),
+    )

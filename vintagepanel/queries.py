@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
-from vintagepanel.operators import checks, conform, membership, profiles, revisions, versions
+from vintagepanel.operators import checks, conform, membership, profiles, revisions, series, versions
 from vintagepanel.plans import jobs, mart, reconcile, upsert, views
 from vintagepanel.session import run_folder, table_path
 from vintagepanel.sources import catalog, snapshots, tables
@@ -313,6 +313,24 @@ def aggregate_consistency(spark, data_dir):
     return membership.aggregate_consistency(versions.latest_version(history(spark, data_dir)), members)
 
 
+def regional_differences(spark, data_dir):
+    """Level and volatility of the member areas' rates, per aggregate area."""
+    members = spark.read.parquet(table_path(data_dir, "area_members"))
+    return membership.regional_differences(versions.latest_version(history(spark, data_dir)), members)
+
+
+def crisis_recovery(spark, data_dir):
+    """Per area and crisis: rate before, peak, rise and year of recovery."""
+    return series.crisis_recovery(versions.latest_version(history(spark, data_dir)))
+
+
+def condense_history(spark, data_dir):
+    """The history as validity periods, written as a table and read back."""
+    path = f"{run_folder(spark, 'condense-history')}/periods"
+    versions.condense_history(history(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def approx_distinct_areas(spark, data_dir):
     """Estimated distinct areas per release (exact up to 16,384)."""
     return profiles.approx_distinct_areas(history(spark, data_dir))
