@@ -5,6 +5,7 @@ import datetime as dt
 from conftest import data_dir, spark_rows
 from pyspark.sql import functions as F
 
+from vintagepanel import schemas as S
 from vintagepanel.operators.checks import release_gate
 from vintagepanel.operators.profiles import extract_profile
 from vintagepanel.plans import jobs
@@ -90,6 +91,20 @@ def test_incremental_load_equals_sequential_loads(spark, tmp_path):
     assert IncrementalReleaseLoader(spark, streamed, upsert_mart=False).pending() == []
 
 
+def test_corrected_release_is_loaded_again(spark, tmp_path):
+    # A made-up area whose rate is corrected after it was loaded.
+    wh = jobs.Warehouse(str(tmp_path))
+    day = "2025-02-01"
+    for rate in (5.0, 6.0):
+        row = spark.createDataFrame([(day, "Area", "A1", 2023, rate)], S.RAW_SCHEMA)
+        snapshots.write_snapshot(row, wh.snapshots, day)
+        history = IncrementalReleaseLoader(spark, wh).run_available()
+        assert [float(r.unemployment_rate) for r in history.collect()] == [rate]
+        mart = tables.read_mart(spark, wh.mart)
+        assert [float(r.unemployment_rate) for r in mart.collect()] == [rate]
+        assert IncrementalReleaseLoader(spark, wh).pending() == []
+
+
 def test_rebuild_from_snapshots_round_trips_and_resumes(spark, tmp_path):
     history = spark.read.parquet(f"{data_dir('sf0.001')}/rate_history.parquet")
     landed = str(tmp_path / "landed")
@@ -104,3 +119,15 @@ def test_rebuild_from_snapshots_round_trips_and_resumes(spark, tmp_path):
     assert _sorted(rebuilt.drop("created_at")) == _sorted(history.drop("created_at"))
     again, _ = jobs.rebuild_history(spark, wh, landed, dt.datetime(2030, 1, 1))
     assert {r.created_at for r in again.select("created_at").distinct().collect()} == {RUN}
+
+
+def test_rebuild_empties_the_date_of_a_release_without_years(spark, tmp_path):
+    # Made-up rows: the landed release has no year, the old history has a row of its date.
+    wh = jobs.Warehouse(str(tmp_path / "wh"))
+    day = dt.date(2025, 2, 1)
+    old = spark.createDataFrame([(day, "Area", "A1", 2023, None, RUN), (dt.date(2025, 1, 1), "Area", "A1", 2023, None, RUN)], S.HISTORY_SCHEMA)
+    tables.create_history(old, wh.history)
+    landed = spark.createDataFrame([(str(day), "Area", "A1", None, 5.0)], S.RAW_SCHEMA)
+    snapshots.write_snapshot(landed, str(tmp_path / "landed"), str(day))
+    rebuilt, _ = jobs.rebuild_history(spark, wh, str(tmp_path / "landed"), RUN)
+    assert [r.load_date for r in rebuilt.collect()] == [dt.date(2025, 1, 1)]

@@ -282,6 +282,8 @@ def rebuild_history(
         progress = []
         for day in chunk:
             verdict = verdicts.get(day)
+            if verdict is None:  # no row with a year: the release is empty, and so is its date
+                tables.delete_release(spark, wh.history, day)
             ok = day in valid or verdict is None
             progress.append((day, ok, int(verdict["rows"]) if verdict is not None and ok else 0))
         # One small write records the whole pass (bounded by the pass size).

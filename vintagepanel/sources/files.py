@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def modified(spark: SparkSession, path: str) -> int | None:
+    """When ``path`` was last written, in milliseconds since 1970; None if absent."""
+    fs, hpath = _fs(spark, path)
+    return int(fs.getFileStatus(hpath).getModificationTime()) if fs.exists(hpath) else None
+
+
 def child_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty if absent)."""
     fs, hpath = _fs(spark, path)

@@ -39,16 +39,20 @@ class IncrementalReleaseLoader:
         self.upsert_mart = upsert_mart
         self.markers = wh.progress("incremental")
 
-    def _marker(self, day: str) -> str:
-        return f"{self.markers}/load_date={day}"
+    def _marker(self, day: str) -> str | None:
+        """Progress folder of the snapshot now landed for ``day``; None if none is committed.
+
+        Landing a date again, as a correction does, gives it a new marker.
+        """
+        landed = files.modified(self.spark, f"{snap.snapshot_folder(self.wh.snapshots, day)}/_SUCCESS")
+        return None if landed is None else f"{self.markers}/load_date={day}/landed={landed}"
 
     def pending(self) -> list[str]:
-        """Committed snapshot dates not handled yet, ascending."""
+        """Dates whose committed snapshot isn't handled yet, ascending."""
         out = []
         for day in snap.snapshot_dates(self.spark, self.wh.snapshots):
-            if files.exists(self.spark, f"{snap.snapshot_folder(self.wh.snapshots, day)}/_SUCCESS") and not files.exists(
-                self.spark, f"{self._marker(day)}/_SUCCESS"
-            ):
+            marker = self._marker(day)
+            if marker and not files.exists(self.spark, f"{marker}/_SUCCESS"):
                 out.append(day)
         return out
 
@@ -56,6 +60,8 @@ class IncrementalReleaseLoader:
         """Load every pending release in date order."""
         results = []
         for day in self.pending():
+            # Taken before reading: a correction that lands meanwhile stays pending.
+            marker = self._marker(day)
             raw = snap.read_snapshot(self.spark, self.wh.snapshots, day)
             result = jobs.load_release(self.spark, self.wh, raw, day, run_time)
             if result.valid and self.upsert_mart:
@@ -63,7 +69,7 @@ class IncrementalReleaseLoader:
             violations = ",".join(f"{k}={v}" for k, v in result.violations.items() if v)
             self.spark.createDataFrame([(day, result.valid, result.rows, violations)], PROGRESS).write.mode(
                 "errorifexists"
-            ).parquet(self._marker(day))
+            ).parquet(marker)
             results.append(result)
         return results
 
@@ -91,9 +97,9 @@ class IncrementalReleaseLoader:
         return tables.read_history(self.spark, self.wh.history)
 
     def handled(self) -> DataFrame:
-        """One row per handled release: validity, rows and broken rules."""
+        """One row per release whose landed snapshot is handled: validity, rows and broken rules."""
         folders = [self._marker(d) for d in snap.snapshot_dates(self.spark, self.wh.snapshots)]
-        done = [f for f in folders if files.exists(self.spark, f"{f}/_SUCCESS")]
+        done = [f for f in folders if f and files.exists(self.spark, f"{f}/_SUCCESS")]
         if not done:
             return self.spark.createDataFrame([], PROGRESS)
         return self.spark.read.schema(PROGRESS).parquet(*done)
