@@ -102,16 +102,6 @@ def replace_release(spark: SparkSession, path: str, rows: DataFrame, load_date,
     return count
 
 
-def history_dates(spark: SparkSession, path: str) -> list[dt.date]:
-    """Release dates present as folders of the history table."""
-    prefix = "load_date="
-    return [
-        dt.date.fromisoformat(name[len(prefix):])
-        for name in files.child_folders(spark, path)
-        if name.startswith(prefix)
-    ]
-
-
 # ------------------------------------------------------- versioned tables
 
 
