@@ -37,3 +37,20 @@ def test_neighbours_against_brute_force(spark):
         assert np.allclose(part.score, score[part.vec_id])
         hits.append(len(set(part.vec_id) & set(np.argsort(-score)[:10])) / 10)
     assert len(hits) == 20 and np.mean(hits) >= 0.9
+
+
+def test_copies_in_many_blocks_find_the_smallest_ids(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "BLOCK_VECTORS", 40)
+    x = np.random.default_rng(5).standard_normal((900, 16))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    x[300:] = x[300]
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbour_graph.nearest(vectors, F.col("vec_id") % 50 == 0, k=10, rounds=2).toPandas()
+    copies = found[found.query_id > 310].sort_values(["query_id", "rank"])
+    assert copies.groupby("query_id").vec_id.apply(list).map(lambda ids: ids == list(range(300, 310))).all()
+    hits = []
+    for query, part in found[found.query_id < 300].groupby("query_id"):
+        score = (x @ x[query]).round(9)
+        score[query] = -np.inf
+        hits.append(len(set(part.vec_id) & set(np.argsort(-score, kind="stable")[:10])) / 10)
+    assert np.mean(hits) >= 0.9

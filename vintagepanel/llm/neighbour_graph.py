@@ -2,10 +2,10 @@
 
 Every vector keeps a list of its nearest known neighbours. The lists start from
 comparisons within blocks of vectors that share a landmark. NN-descent rounds
-then improve them: a neighbour's neighbours are likely neighbours, so each
-vector is joined with the lists of its nearest ones and keeps the best it sees.
-Queries walk the same graph greedily: each round opens the best vectors found
-so far that aren't open yet.
+then improve them until they settle: a neighbour's neighbours are likely
+neighbours, so each vector is joined with the lists of its nearest ones and keeps
+the best it sees. Links are followed both ways. Queries walk the same graph
+greedily: each round opens the best vectors found so far that aren't open yet.
 
 Lists carry their members' coordinates as small integers, so a round needs one join,
 and inner products of integers are exact whatever the order of summation. The
@@ -29,6 +29,8 @@ from vintagepanel.llm.tables import send_package, stored
 MOST_LANDMARKS = 4096
 #: Vectors compared with one another in one task, about.
 BLOCK_VECTORS = 3000
+#: Neighbour lists count as settled when a round changes a smaller share of their entries.
+SETTLED = 0.001
 
 _NEAR = "array<struct<near:int,low:long>>"
 
@@ -88,7 +90,9 @@ def _first_lists(small: DataFrame, rows: int, degree: int, landmarks_each: int)
 
     dealt = stored(small.mapInPandas(deal, "vec_id long, code binary, landmark int"), "vector-blocks")
     parts = dealt.groupBy("landmark").agg(F.ceil(F.count("*") / (1.5 * BLOCK_VECTORS)).alias("parts"))
-    blocks = dealt.join(F.broadcast(parts), "landmark").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
+    # Each landmark parts its vectors in another way, so close vectors that one divides can meet at the next.
+    part = F.pmod(F.xxhash64("vec_id", "landmark"), F.col("parts"))
+    blocks = dealt.join(F.broadcast(parts), "landmark").withColumn("part", part)
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("vec_id")
@@ -107,9 +111,15 @@ def _first_lists(small: DataFrame, rows: int, degree: int, landmarks_each: int)
     return found.groupBy("vec_id").agg(_best(F.collect_list("near"), degree).alias("near"))
 
 
-def _with_codes(lists: DataFrame, small: DataFrame) -> DataFrame:
-    """The graph: ``vec_id``, its neighbours' ids and their coordinates in one value."""
-    edges = lists.select("vec_id", F.explode(F.transform("near", lambda n: -n["low"])).alias("other"))
+def _with_codes(lists: DataFrame, small: DataFrame, degree: int) -> DataFrame:
+    """The graph: ``vec_id``, its neighbours' ids and their coordinates in one value.
+
+    Neighbours are those in the vector's list and the nearest ``degree`` that list the vector.
+    """
+    links = lists.select("vec_id", F.explode("near").alias("n")).select("vec_id", "n.near", (-F.col("n.low")).alias("other"))
+    nearest_first = Window.partitionBy("other").orderBy(F.desc("near"), "vec_id")
+    back = links.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= degree)
+    edges = links.select("vec_id", "other").union(back.select("other", "vec_id")).distinct()
     coded = edges.join(small.select(F.col("vec_id").alias("other"), "code"), "other")
     rows = coded.groupBy("vec_id").agg(F.sort_array(F.collect_list(F.struct("other", "code"))).alias("m"))
     return rows.select(F.col("vec_id").alias("open"), F.col("m.other").alias("others"), F.concat_ws("", F.transform("m.code", lambda c: F.hex(c))).alias("hexed")).select(
@@ -141,15 +151,23 @@ def _opened(walkers: DataFrame, graph: DataFrame, keep: int) -> DataFrame:
     return seen.groupBy("vec_id").agg(F.collect_set(F.struct("near", "low")).alias("near"))
 
 
-def build_graph(small: DataFrame, degree: int = 40, landmarks_each: int = 3, rounds: int = 1, opened: int = 8) -> tuple[DataFrame, DataFrame]:
-    """NN-descent: neighbour lists of every vector, and the graph that queries walk."""
+def build_graph(small: DataFrame, degree: int = 40, landmarks_each: int = 3, opened: int = 8) -> tuple[DataFrame, DataFrame]:
+    """NN-descent: neighbour lists of every vector, and the graph that queries walk.
+
+    Rounds go on until one changes less than :data:`SETTLED` of the lists' entries.
+    """
     lists = stored(_first_lists(small, small.count(), degree, landmarks_each), "neighbours")
-    for _ in range(rounds):
-        graph = stored(_with_codes(lists, small), "graph")
+    while True:
+        graph = stored(_with_codes(lists, small, degree), "graph")
         walkers = lists.select("vec_id", F.explode(F.slice("near", 1, opened)).alias("n")).select("vec_id", (-F.col("n.low")).alias("open"))
         seen = _opened(walkers.join(small, "vec_id"), graph, degree // 2)
-        lists = stored(lists.union(seen).groupBy("vec_id").agg(_best(F.collect_list("near"), degree).alias("near")), "neighbours")
-    return lists, stored(_with_codes(lists, small), "graph")
+        both = lists.withColumn("old", F.col("near")).unionByName(seen, allowMissingColumns=True)
+        better = both.groupBy("vec_id").agg(_best(F.collect_list("near"), degree).alias("near"), F.first("old", ignorenulls=True).alias("old"))
+        lists = stored(better.select("vec_id", "near", F.size(F.array_except("near", "old")).alias("new")), "neighbours")
+        changed = lists.agg(F.sum("new").alias("new"), F.sum(F.size("near")).alias("all")).first()
+        lists = lists.drop("new")
+        if (changed["new"] or 0) <= SETTLED * (changed["all"] or 0):
+            return lists, stored(_with_codes(lists, small, degree), "graph")
 
 
 def nearest(
