@@ -54,3 +54,18 @@ def test_copies_in_many_blocks_find_the_smallest_ids(spark, monkeypatch):
         score[query] = -np.inf
         hits.append(len(set(part.vec_id) & set(np.argsort(-score, kind="stable")[:10])) / 10)
     assert np.mean(hits) >= 0.9
+
+
+def test_odd_vectors_leave_the_others_neighbours_alone(spark):
+    x = np.random.default_rng(6).standard_normal((300, 16))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    # Made-up odd rows: one with a huge component, one longer than the rest.
+    rows = [(k, v.tolist()) for k, v in enumerate(x)] + [(900, [1e6] + [0.0] * 15), (901, [0.5] * 17)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbour_graph.nearest(vectors, F.col("vec_id") % 30 == 0, k=10, rounds=2).toPandas()
+    hits = []
+    for query, part in found[found.query_id < 300].groupby("query_id"):
+        score = x @ x[query]
+        score[query] = -np.inf
+        hits.append(len(set(part.vec_id) & set(np.argsort(-score)[:9])) / 9)
+    assert len(hits) == 10 and np.mean(hits) >= 0.9

@@ -7,15 +7,15 @@ neighbours, so each vector is joined with the lists of its nearest ones and keep
 the best it sees. Links are followed both ways. Queries walk the same graph
 greedily: each round opens the best vectors found so far that aren't open yet.
 
-Lists carry their members' coordinates as small integers, so a round needs one join,
-and inner products of integers are exact whatever the order of summation. The
-results are ranked by the original vectors in double precision.
+Lists carry their members' coordinates as small integers with a factor for each
+vector, so a round needs one join, and inner products of integers are exact whatever
+the order of summation. The results are ranked by the original vectors in double precision.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,40 +32,51 @@ BLOCK_VECTORS = 3000
 #: Neighbour lists count as settled when a round changes a smaller share of their entries.
 SETTLED = 0.001
 
-_NEAR = "array<struct<near:int,low:long>>"
+_NEAR = "array<struct<near:double,low:long>>"
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows that can take part.
 
     Vectors that are NULL, empty, zero, hold NULL or non-finite components, or
-    are shorter than the longest, take none. An id that occurs several times
-    counts once, with its greatest vector. Other columns are dropped.
+    haven't the most common length (the longer one of equally common ones), take
+    none. An id that occurs several times counts once, with its greatest vector.
+    Other columns are dropped.
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
         "vec_id IS NOT NULL AND size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
         " AND exists(embedding, x -> x <> 0)"
     )
-    longest = rows.agg(F.max(F.size("embedding"))).first()[0]
-    return rows.where(F.size("embedding") == (longest or 0)).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    usual = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    return rows.where(F.size("embedding") == (usual["length"] if usual else 0)).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
 def _small(rows: DataFrame) -> DataFrame:
-    """Vectors as signed bytes on one common scale: ``vec_id`` and ``code``."""
-    top, dims = rows.agg(F.max(F.array_max(F.transform("embedding", F.abs))), F.max(F.size("embedding"))).first()
-    # Sums of products stay below 2**24, where single precision is exact.
-    scale = min(127.0, math.floor(math.sqrt(2**24 / (dims or 1)))) / (top or 1.0)
+    """``vec_id`` and ``code``: each vector's own factor, then its components as signed bytes."""
 
     def shrink(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            code = [np.rint(np.asarray(e) * scale).astype(np.int8).tobytes() for e in batch["embedding"]]
-            yield pd.DataFrame({"vec_id": batch["vec_id"], "code": code})
+            x = np.stack(batch["embedding"].to_numpy()) if len(batch) else np.empty((0, 1))
+            # Sums of products stay below 2**24, where single precision is exact.
+            most = min(127.0, math.floor(math.sqrt(2**24 / x.shape[1])))
+            top = np.abs(x).max(axis=1, keepdims=True)
+            small = np.rint(x / top * most).astype(np.int8)
+            yield pd.DataFrame({"vec_id": batch["vec_id"], "code": [f.tobytes() + c.tobytes() for f, c in zip(top / most, small)]})
 
     return rows.mapInPandas(shrink, "vec_id long, code binary")
 
 
-def _matrix(codes: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(codes), dtype=np.int8).reshape(len(codes), -1).astype(np.float32)
+def _matrix(codes: Iterable[bytes], rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and small integers of ``rows`` vectors."""
+    whole = np.frombuffer(b"".join(codes), dtype=np.uint8)
+    whole = whole.reshape(rows, len(whole) // rows if rows else 8)
+    return whole[:, :8].copy().view(np.float64)[:, 0], whole[:, 8:].view(np.int8).astype(np.float32)
+
+
+def _scaled(products: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products from those of the integers; the same whichever vector comes first."""
+    with np.errstate(over="ignore"):
+        return products * np.minimum(a * b, 1e300)
 
 
 def _best(lists: Column, size: int) -> Column:
@@ -78,12 +89,14 @@ def _best(lists: Column, size: int) -> Column:
 def _first_lists(small: DataFrame, rows: int, degree: int, landmarks_each: int) -> DataFrame:
     """``vec_id`` and ``near``: neighbours within the blocks of the nearest landmarks."""
     count = max(1, min(MOST_LANDMARKS, round(rows * landmarks_each / BLOCK_VECTORS)))
-    marks = _matrix(small.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count).toPandas()["code"])
-    sent = small.sparkSession.sparkContext.broadcast(marks)
+    chosen = small.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count).toPandas()["code"]
+    marks = _matrix(chosen, len(chosen))[1]
+    # Landmarks differ in direction alone; a long one would draw half of all vectors.
+    sent = small.sparkSession.sparkContext.broadcast(marks / np.linalg.norm(marks, axis=1, keepdims=True))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            to_marks = _matrix(batch["code"]) @ sent.value.T
+            to_marks = _matrix(batch["code"], len(batch))[1] @ sent.value.T
             near = np.argsort(-to_marks, axis=1, kind="stable")[:, :landmarks_each]
             part = batch.loc[batch.index.repeat(near.shape[1])]
             yield part.assign(landmark=near.ravel().astype(np.int32))[["vec_id", "code", "landmark"]]
@@ -96,14 +109,21 @@ def _first_lists(small: DataFrame, rows: int, degree: int, landmarks_each: int)
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("vec_id")
-        ids, x = block["vec_id"].to_numpy(), _matrix(block["code"])
+        ids = block["vec_id"].to_numpy()
+        factor, x = _matrix(block["code"], len(block))
         size = min(degree, len(ids) - 1)
+        if not size:
+            return pd.DataFrame({"vec_id": ids, "near": [[]] * len(ids)})
         lists = []
         for start in range(0, len(ids), 500):
-            close = (x[start : start + 500] @ x.T).astype(np.float64) - np.arange(len(ids)) / len(ids)
+            close = _scaled((x[start : start + 500] @ x.T).astype(np.float64), factor[start : start + 500, None], factor)
             close[np.arange(len(close)), start + np.arange(len(close))] = -np.inf
-            chosen = np.argpartition(-close, size - 1, axis=1)[:, :size] if size else np.empty((len(close), 0), int)
-            value = np.ceil(np.take_along_axis(close, chosen, 1)).astype(int)
+            # All above the last value that fits, then the smallest ids that have it.
+            least = np.partition(close, len(ids) - size, axis=1)[:, len(ids) - size, None]
+            above, equal = close > least, close == least
+            equal &= np.cumsum(equal, axis=1) <= size - above.sum(axis=1, keepdims=True)
+            chosen = np.nonzero(above | equal)[1].reshape(-1, size)
+            value = np.take_along_axis(close, chosen, 1)
             lists += [[{"near": v, "low": -i} for v, i in zip(vs, ids[c].tolist())] for vs, c in zip(value.tolist(), chosen)]
         return pd.DataFrame({"vec_id": ids, "near": lists})
 
@@ -135,19 +155,19 @@ def _opened(walkers: DataFrame, graph: DataFrame, keep: int) -> DataFrame:
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            me = _matrix(batch["code"])
-            sizes = batch["others"].map(len).to_numpy()
+            my_factor, me = _matrix(batch["code"], len(batch))
+            sizes = batch["others"].map(len).to_numpy(dtype=int)
             ids = np.concatenate(batch["others"].to_numpy()) if len(batch) else np.empty(0, int)
-            others = np.frombuffer(b"".join(batch["codes"]), dtype=np.int8).reshape(len(ids), -1)
+            factor, others = _matrix(batch["codes"], len(ids))
             row = np.repeat(np.arange(len(batch)), sizes)
-            close = np.einsum("ij,ij->i", others.astype(np.float32), me[row])
+            close = _scaled(np.einsum("ij,ij->i", others, me[row]).astype(np.float64), my_factor[row], factor)
             close[ids == batch["vec_id"].to_numpy()[row]] = -np.inf
             order = np.lexsort((ids, -close, row))
             rank = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            order = order[(rank < keep) & np.isfinite(close[order])]
-            yield pd.DataFrame({"vec_id": batch["vec_id"].to_numpy()[row[order]], "near": close[order].astype(np.int32), "low": -ids[order]})
+            order = order[(rank < keep) & (close[order] > -np.inf)]
+            yield pd.DataFrame({"vec_id": batch["vec_id"].to_numpy()[row[order]], "near": close[order], "low": -ids[order]})
 
-    seen = walkers.join(graph, "open").mapInPandas(look, "vec_id long, near int, low long")
+    seen = walkers.join(graph, "open").mapInPandas(look, "vec_id long, near double, low long")
     return seen.groupBy("vec_id").agg(F.collect_set(F.struct("near", "low")).alias("near"))
 
 
