@@ -60,26 +60,17 @@ def fit_ftrl(
     l1: float = 8.0,
     l2: float = 1.0,
     passes: int = 10,
-    min_documents: int = 4,
 ) -> ToxicityModel:
     """Learn from distinct features by document, in the given order.
 
-    Features of fewer than ``min_documents`` documents are left out: the
-    penalty would hold them at zero. Without rows the model scores 0.5.
+    Every feature takes part, however rare; the penalty alone decides which
+    get a weight. Without rows the model scores 0.5.
     """
     if not len(rows):
         return ToxicityModel(np.empty(0, np.uint32), np.empty(0), 0.0)
-    every = np.concatenate(rows)
-    every.sort()
-    # In sorted order, a feature of enough documents equals the one so many places further.
-    frequent = np.unique(every[min_documents - 1 :][every[min_documents - 1 :] == every[: len(every) - min_documents + 1]])
-    del every
-    documents = []
-    for row in rows:
-        at = np.searchsorted(frequent, row)
-        at[at == len(frequent)] = 0
-        documents.append(at[frequent[at] == row].astype(np.int32) if len(frequent) else at[:0])
-    z, n = np.zeros(len(frequent)), np.zeros(len(frequent))
+    features = np.unique(np.concatenate(rows))
+    documents = [np.searchsorted(features, row).astype(np.int32) for row in rows]
+    z, n = np.zeros(len(features)), np.zeros(len(features))
     rate = float(np.clip(np.mean(labels), 0.001, 0.999))
     bias = np.log(rate / (1 - rate))
     bias_n = 0.0
@@ -99,7 +90,7 @@ def fit_ftrl(
             bias_n += g * g
             bias -= 0.1 * g / (1 + np.sqrt(bias_n))
     w = weights(z, n)
-    return ToxicityModel(frequent[w != 0], w[w != 0], float(bias))
+    return ToxicityModel(features[w != 0], w[w != 0], float(bias))
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
