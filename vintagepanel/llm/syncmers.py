@@ -1,5 +1,8 @@
 """Document fingerprints from closed syncmers over words.
 
+Scripts that put no spaces between words count by character: every unbroken
+stretch that is too long for a word is taken apart.
+
 A run of words is chosen as an anchor when the lowest hash among the shorter
 runs inside it lies at its first or last place. The choice depends on those
 words alone, so an anchor survives any edit elsewhere, and every stretch of
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 ANCHOR_WORDS = 8
 #: A text with fewer words may have no anchor left after an edit, so all its words count.
 SHORT_TEXT_WORDS = 24
+#: A word of up to 24 characters between white space, or else one character of a longer stretch.
+WORD = r"(?U)(?<!\S)\S{1,24}(?!\S)|\S"
 
 
 def _once(value: Column, use) -> Column:
@@ -29,7 +34,7 @@ def _once(value: Column, use) -> Column:
 def anchors(text: Column, anchor_words: int = ANCHOR_WORDS) -> Column:
     """The fingerprint of a text: an array of 64-bit values in text order.
 
-    Words are what stands between spaces. A text with under
+    Words are what :data:`WORD` matches. A text with under
     :data:`SHORT_TEXT_WORDS` words gets one value for each word. NULL counts as empty: no values.
     """
     runs = anchor_words - 1  # two-word runs inside an anchor
@@ -54,7 +59,7 @@ def anchors(text: Column, anchor_words: int = ANCHOR_WORDS) -> Column:
         return F.when(F.size(words) >= max(anchor_words, SHORT_TEXT_WORDS), _once(pairs, choose)).otherwise(F.transform(words, lambda w: F.xxhash64(w)))
 
     whole = F.coalesce(text, F.lit(""))
-    return F.when(whole == "", F.array().cast("array<bigint>")).otherwise(_once(F.split(whole, " "), from_words))
+    return F.when(whole == "", F.array().cast("array<bigint>")).otherwise(_once(F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)), from_words))
 
 
 def as_text(values: Column) -> Column:
