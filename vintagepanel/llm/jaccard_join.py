@@ -50,9 +50,9 @@ def _fragments(low: int) -> int:
     numbers, the chance that the differences hit every segment of such a pair
     is below one in a billion.
     """
-    if low < 8:
+    if low < 16:
         return 1 << 20
-    return int(low * {8: 2, 16: 1.5, 32: 1, 64: 0.67, 128: 0.5, 256: 0.4, 512: 0.33}.get(low, 0.25))
+    return int(low * {16: 1.5, 32: 1, 64: 0.67, 128: 0.5, 256: 0.4, 512: 0.33}.get(low, 0.25))
 
 
 def segment_keys(grams: np.ndarray) -> np.ndarray:
