@@ -156,8 +156,8 @@ def mix_sources(
     words, its source's ``source_size`` and ``target``, and ``places``, an
     array with the shard of every time the document is drawn (empty: never;
     at most three). Reruns over the same rows agree. A source misses its target
-    by less than the smallest document left over in the block where it ends. Repeated rows are drawn alike; a NULL or empty
-    text has size 0; columns named ``mix`` are replaced.
+    by less than the smallest document it has left over. Repeated rows are drawn
+    alike; a NULL or empty text has size 0; columns named ``mix`` are replaced.
     """
     measured = docs.select(
         F.xxhash64(F.lit(seed), "doc_id", F.xxhash64(text)).alias("spot"), "source", word_count(F.col(text)).alias("size")
@@ -168,7 +168,7 @@ def mix_sources(
     shards = max(1, math.ceil((totals["words"] or 0) / shard_words))
     block = F.pmod(F.col("spot"), F.lit(blocks))
 
-    by_block = stored(measured.groupBy("source", block.alias("block")).agg(F.sum("size").alias("words")), "mix-blocks")
+    by_block = stored(measured.groupBy("source", block.alias("block")).agg(F.sum("size").alias("words"), F.min(F.when(F.col("size") > 0, F.col("size"))).alias("least")), "mix-blocks")
     targets = source_targets(by_block.groupBy("source").agg(F.sum("words").alias("source_size")))
 
     # Whole rounds of a source, then blocks in random order up to the rest of its target.
@@ -185,7 +185,8 @@ def mix_sources(
     planned = stored(planned, "mix-plan")
 
     # The block that the rest ends in (one a source) gives the documents that still fit, in hash order.
-    edge = planned.where("part").select(F.col("source").alias("of"), F.col("block").alias("at"), "wanted")
+    # The words left over go on to the next block that has a document short enough, until none has.
+    edge = planned.where("part").select(F.col("source").alias("of"), F.col("block").alias("at"), "start", "wanted")
 
     def fill(a: Column, d: Column) -> Column:
         fits = d["size"] <= a["left"]
@@ -194,21 +195,35 @@ def mix_sources(
             F.when(fits, F.concat(a["chosen"], F.array(d["spot"]))).otherwise(a["chosen"]).alias("chosen"),
         )
 
-    cuts = (
-        measured.withColumn("block", block)
-        .join(edge, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")))
-        .groupBy("source", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("spot", "size"))).alias("rows"), F.first("wanted").alias("wanted"))
-        .select(
-            "source",
-            "block",
-            F.aggregate(
-                "rows", F.struct(F.col("wanted").alias("left"), F.array().cast("array<bigint>").alias("chosen")), fill
-            )["chosen"].alias("chosen"),
+    cuts = None
+    while True:
+        filled = (
+            measured.withColumn("block", block)
+            .join(F.broadcast(edge), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")))
+            .groupBy("source", "block")
+            .agg(F.sort_array(F.collect_list(F.struct("spot", "size"))).alias("rows"), F.first("start").alias("start"), F.first("wanted").alias("wanted"))
+            .withColumn("filled", F.aggregate("rows", F.struct(F.col("wanted").alias("left"), F.array().cast("array<bigint>").alias("chosen")), fill))
+            .select("source", "block", "start", "filled.*")
         )
-    )
+        filled = stored(filled, "mix-cuts")
+        cuts = filled if cuts is None else cuts.union(filled)
+        later = F.col("p.source").eqNullSafe(F.col("f.source")) & (F.col("p.start") > F.col("f.start")) & (F.col("p.least") <= F.col("f.left"))
+        edge = (
+            planned.alias("p")
+            .join(F.broadcast(filled).alias("f"), later)
+            .groupBy(F.col("p.source").alias("of"))
+            .agg(F.min(F.struct("p.start", "p.block")).alias("next"), F.first("f.left").alias("wanted"))
+            .select("of", F.col("next.block").alias("at"), "next.start", "wanted")
+        )
+        edge = stored(edge, "mix-edges")
+        if edge.isEmpty():
+            break
 
-    draws = planned.withColumn("draws", F.col("rounds") + (F.col("wanted") > 0).cast("int")).where("draws > 0")
+    carried = cuts.select(F.col("source").alias("of"), F.col("block").alias("at"))
+    planned = planned.join(carried, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")), "left").withColumn(
+        "part", F.col("at").isNotNull()
+    )
+    draws = planned.withColumn("draws", F.col("rounds") + ((F.col("wanted") > 0) | F.col("part")).cast("int")).where("draws > 0")
     quotas = shard_quotas(draws.groupBy("source").agg(F.sum("draws").alias("draws")), shards, seed)
     ends = F.sum("quota").over(Window.partitionBy("source").orderBy("shard"))
     slots = (
