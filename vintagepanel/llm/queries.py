@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintagepanel.llm import byte_bpe, jaccard_join, mixing, neighbour_graph, page_text, pii, quality_rules, toxicity
+from vintagepanel.llm import (
+    byte_bpe,
+    golay_simhash,
+    jaccard_join,
+    mixing,
+    neighbour_graph,
+    page_text,
+    pii,
+    pivot_clusters,
+    quality_rules,
+    source_divergence,
+    toxicity,
+)
 from vintagepanel.llm.tables import held_out, read_table
 
 
@@ -92,3 +104,18 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest found for each vector whose id is divisible by 20."""
     return neighbour_graph.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 40 clusters of the vectors with 64 components, after five rounds."""
+    return pivot_clusters.cluster(read_table(spark, data_dir, "embeddings"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in three bits at most."""
+    return golay_simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words lie from those of the other sources and of its language."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
