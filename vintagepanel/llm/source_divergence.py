@@ -9,11 +9,11 @@ worked out once for each different count, not for each term.
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,8 +24,8 @@ from vintagepanel.llm.tables import send_package, stored
 LEAST_DOCUMENTS = 10
 #: Terms listed for each source.
 TOP_TERMS = 10
-#: Letters: A to Z in either case, and every character beyond ASCII.
-_TERMS = re.compile(rb"[A-Za-z\x80-\xff]+")
+#: Terms consist of A to Z in either case and of every character beyond ASCII; other bytes part them.
+_TERM_BYTES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
 
 
 def collapsed(docs: DataFrame) -> DataFrame:
@@ -37,32 +37,48 @@ def collapsed(docs: DataFrame) -> DataFrame:
     return texts.join(held, ["lang", "digest"]).select("lang", "text", F.col("held.source").alias("sources"), F.col("held.n").alias("copies"))
 
 
-def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _within(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions of all entries of the given rows, where row ``i`` has ``sizes[i]`` entries in turn."""
+    first = np.cumsum(sizes) - sizes
+    n = sizes[rows]
+    return np.arange(n.sum()) + np.repeat(first[rows] - (np.cumsum(n) - n), n)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each term and documents with it, by language and source."""
     for batch in batches:
-        occurrences, documents = defaultdict(Counter), defaultdict(Counter)
-        for lang, text, sources, copies in batch.itertuples(index=False):
-            terms = _TERMS.findall(text.encode("utf-8", "replace").lower())
-            for source, n in zip(sources, copies):
-                if n == 1:
-                    occurrences[lang, source].update(terms)
-                    documents[lang, source].update(set(terms))
-                else:
-                    for term, times in Counter(terms).items():
-                        occurrences[lang, source][term] += times * int(n)
-                        documents[lang, source][term] += int(n)
-        for (lang, source), counts in occurrences.items():
-            if counts:
-                held = documents[lang, source]
-                yield pd.DataFrame(
-                    {
-                        "lang": lang,
-                        "source": source,
-                        "term": [term.decode("utf-8", "replace") for term in counts],
-                        "n": list(counts.values()),
-                        "docs": [held[term] for term in counts],
-                    }
-                )
+        lang, texts, sources, copies = batch.columns
+        letters = [text.encode("utf-8", "replace").translate(_TERM_BYTES) for text in texts.to_pylist()]
+        words = pc.ascii_split_whitespace(pa.array(letters, pa.binary()).cast(pa.string()))
+        terms = words.flatten().dictionary_encode()
+        width = len(terms.dictionary) + 1
+        text = np.repeat(np.arange(len(batch)), words.value_lengths())
+        # Each term of a text once, with its number; then for each source that has the text.
+        pair, times = np.unique(text * width + terms.indices.to_numpy(), return_counts=True)
+        sizes = sources.value_lengths().to_numpy()
+        entry = _within(pair // width, sizes)
+        term, times = np.repeat(pair % width, sizes[pair // width]), np.repeat(times, sizes[pair // width])
+        names = sources.flatten().dictionary_encode()
+        langs = lang.take(pa.array(np.repeat(np.arange(len(batch)), sizes))).dictionary_encode()
+        group = langs.indices.to_numpy() * np.int64(len(names.dictionary)) + names.indices.to_numpy()
+        key = group[entry] * width + term
+        order = np.argsort(key)
+        first = np.flatnonzero(np.r_[True, key[order][1:] != key[order][:-1]][: len(key)])
+        if not len(first):
+            continue
+        weight = copies.flatten().to_numpy()[entry[order]]
+        one = order[first]
+        counted = pa.RecordBatch.from_arrays(
+            [
+                langs.dictionary.take(langs.indices.take(pa.array(entry[one]))),
+                names.dictionary.take(names.indices.take(pa.array(entry[one]))),
+                terms.dictionary.take(pa.array(term[one])),
+                pa.array(np.add.reduceat(times[order] * weight, first)),
+                pa.array(np.add.reduceat(weight, first)),
+            ],
+            ["lang", "source", "term", "n", "docs"],
+        )
+        yield counted.filter(pc.not_equal(counted.column("term"), ""))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -91,7 +107,7 @@ def source_divergence(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     send_package(docs.sparkSession)
     docs = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(a) for c, a in ((text, "text"), ("lang", "lang"), ("source", "source"))])
-    counted = collapsed(docs).mapInPandas(_counted, "lang string, source string, term string, n long, docs long")
+    counted = collapsed(docs).mapInArrow(_counted, "lang string, source string, term string, n long, docs long")
     counted = stored(counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "term-counts")
     kept = counted.groupBy("lang", "term").agg(F.sum("n").alias("of_lang"), F.sum("docs").alias("docs"))
     kept = kept.where(F.col("docs") >= LEAST_DOCUMENTS).drop("docs")
