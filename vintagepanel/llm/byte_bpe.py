@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -176,7 +177,7 @@ class ByteBpe:
     #: So few pieces of a size are merged one by one; arrays would cost more.
     FEW_PIECES = 32
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, memory: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, memory: int = 200_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pairs = PairRanks(ranks)
@@ -270,6 +271,26 @@ def _load(name: str) -> ByteBpe:
 _LOADED: dict[str, ByteBpe] = {}
 
 
+def _sent(docs: DataFrame, ranks_file: str) -> str:
+    """Give the executors this library and the rank table; the name they know the table by."""
+    send_package(docs.sparkSession)
+    docs.sparkSession.sparkContext.addFile(ranks_file)
+    return ranks_file.rstrip("/").rsplit("/", 1)[-1]
+
+
+def _parts(texts: pd.Series, most: int = ByteBpe.CHUNK_CHARS) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``most`` characters, so that results take bounded memory."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text or "")
+        size += len(part[-1])
+        if size >= most:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """Add the packed token ids of every whole text, a binary column ``into``.
 
@@ -278,15 +299,13 @@ def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", into: str
     is replaced; other columns stay as they are. ``ranks_file`` is a path on
     the machine that runs the Spark driver, sent to the executors by Spark.
     """
-    send_package(docs.sparkSession)
-    docs.sparkSession.sparkContext.addFile(ranks_file)
-    name = ranks_file.rstrip("/").rsplit("/", 1)[-1]
+    name = _sent(docs, ranks_file)
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = _load(name)
-        for texts in batches:
-            yield pd.Series(bpe.encode_packed([t or "" for t in texts]), dtype=object)
+        for texts in chain.from_iterable(map(_parts, batches)):
+            yield pd.Series(bpe.encode_packed(texts), dtype=object)
 
     return docs.withColumn(into, encode(F.col(text)))
 
@@ -297,9 +316,7 @@ def decode_tokens(docs: DataFrame, ranks_file: str, ids: str = "token_ids", into
     The bytes are those of the text, so casting them to string restores it.
     NULL and empty ids give an empty value.
     """
-    send_package(docs.sparkSession)
-    docs.sparkSession.sparkContext.addFile(ranks_file)
-    name = ranks_file.rstrip("/").rsplit("/", 1)[-1]
+    name = _sent(docs, ranks_file)
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -310,3 +327,22 @@ def decode_tokens(docs: DataFrame, ranks_file: str, ids: str = "token_ids", into
             )
 
     return docs.withColumn(into, decode(F.col(ids)))
+
+
+def encode_and_decode(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` as :func:`encode_texts` does, and ``decoded``, the bytes read back from them.
+
+    Both come from one Python function, so each task holds the rank table once.
+    """
+    name = _sent(docs, ranks_file)
+
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = _load(name)
+        for texts in chain.from_iterable(map(_parts, batches)):
+            packed = bpe.encode_packed(texts)
+            decoded = [bpe.decode(np.frombuffer(p, dtype="<u4").tolist()) for p in packed]
+            yield pd.DataFrame({"token_ids": pd.Series(packed, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
+
+    both = docs.withColumn("__both", there_and_back(F.col(text)))
+    return both.withColumns({"token_ids": F.col("__both.token_ids"), "decoded": F.col("__both.decoded")}).drop("__both")

@@ -55,8 +55,7 @@ def token_digests(spark: SparkSession, data_dir: str, ranks_file: str | None = N
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = byte_bpe.encode_texts(docs, ranks_file).drop("text")
-    return byte_bpe.decode_tokens(encoded, ranks_file).select(
+    return byte_bpe.encode_and_decode(docs, ranks_file).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
