@@ -6,6 +6,7 @@ A warehouse is one root folder (on storage every executor can reach):
 ``ods/fct_unemployment/load_date=D/`` the history, partitioned by release
 ``dm/unemployment_analysis/version=N/`` the stored mart, one folder per upsert
 ``dm/views/<name>/version=N/``        the three dashboard views
+``reports/<name>/``                   counts and statistics that each load found
 ``_staging/``                         copies staged before a replacement
 ``_progress/``                        markers of finished steps of long jobs
 
@@ -68,6 +69,9 @@ class Warehouse:
     def view(self, name: str) -> str:
         return f"{self.root}/dm/views/{name}"
 
+    def report(self, name: str) -> str:
+        return f"{self.root}/reports/{name}"
+
     def staging(self, what: str) -> str:
         return f"{self.root}/_staging/{what}-{uuid.uuid4().hex[:12]}"
 
@@ -82,6 +86,25 @@ def seed_warehouse(wh: Warehouse, history: DataFrame, mart: DataFrame | None = N
         tables.write_version(mart.select(*S.MART_COLUMNS), wh.mart)
 
 
+# --------------------------------------------------------------- reports
+
+
+def store_report(wh: Warehouse, name: str, report: DataFrame, load_date, run_time: dt.datetime) -> DataFrame:
+    """Keep what a load found about a release; each run adds its own folder."""
+    spark = report.sparkSession
+    run = f"{run_time:%Y-%m-%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    folder = f"{wh.report(name)}/release={load_date}/run={run}"
+    report.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(report.schema).parquet(folder)
+
+
+def read_report(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
+    """A report of every release's last run, with the ``release`` and ``run`` it belongs to."""
+    rows = spark.read.parquet(wh.report(name))
+    last = rows.groupBy("release").agg(F.max("run").alias("run"))  # one row a release
+    return rows.join(last, ["release", "run"])
+
+
 # ------------------------------------------------------------------ land
 
 
@@ -97,7 +120,12 @@ def land_extract(spark: SparkSession, wh: Warehouse, csv_path: str, load_date: s
     extract = read_extract(spark, csv_path)
     snap.write_snapshot(snap.stamp_load_date(extract, load_date), wh.snapshots, load_date)
     landed = snap.read_snapshot(spark, wh.snapshots, load_date)
-    return Landing(landed, extract_profile(landed), latest_rates(landed, load_date))
+    now = utc_now()
+    return Landing(
+        landed,
+        store_report(wh, "extract_profile", extract_profile(landed), load_date, now),
+        store_report(wh, "latest_rates", latest_rates(landed, load_date), load_date, now),
+    )
 
 
 # ------------------------------------------------------------------ load
@@ -126,7 +154,8 @@ def load_release(
     violations = violation_counts(rows, S.RATE)
     if any(violations.values()):
         return LoadResult(day, False, violations)
-    typed = stamp_created(cast_to_history(rows), run_time or utc_now())
+    run_time = run_time or utc_now()
+    typed = stamp_created(cast_to_history(rows), run_time)
     count = tables.replace_release(spark, wh.history, typed, day, wh.staging(f"history-{day}"))
     history = tables.read_history(spark, wh.history)
     return LoadResult(
@@ -134,8 +163,8 @@ def load_release(
         True,
         violations,
         count,
-        load_counts(raw, history, day),
-        entity_stats(history, day),
+        store_report(wh, "load_counts", load_counts(raw, history, day), day, run_time),
+        store_report(wh, "entity_stats", entity_stats(history, day), day, run_time),
     )
 
 

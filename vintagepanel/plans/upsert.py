@@ -15,11 +15,12 @@ the table being read.
 
 Record ids
 ----------
-New ids must be unique, above every stored id and stable once assigned.
-:func:`with_dense_ids` numbers rows without a global sort: the rows are
-checkpointed (fixing partitions and row order), the size of every
-partition is counted, a running sum over those few counts gives each
-partition its first id, and a row adds its position inside the partition.
+New ids must be unique, above every stored id and stable once assigned. An upsert
+numbers inserted rows within each task of the write that stores them, so ids have
+gaps but need no pass of their own. :func:`with_dense_ids` numbers rows without
+gaps and without a global sort: the rows are checkpointed (fixing partitions and
+row order), the size of every partition is counted, a running sum over those few
+counts gives each partition its first id, and a row adds its position inside it.
 """
 
 from __future__ import annotations
@@ -86,7 +87,11 @@ def assign_record_ids(computed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def mart_upsert(stored: DataFrame, computed: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """The stored mart after merging ``computed`` into it at ``run_time``."""
+    """The stored mart after merging ``computed`` into it at ``run_time``.
+
+    Write the result once and read it from there: that write gives the inserted
+    rows their ids.
+    """
     now = wall_clock(run_time)
     today = F.lit(run_time.date())
     s = stored.select(*[F.col(c).alias(f"s_{c}") for c in S.MART_COLUMNS], F.lit(True).alias(_IN_STORED))
@@ -111,15 +116,10 @@ def mart_upsert(stored: DataFrame, computed: DataFrame, run_time: dt.datetime) -
             return F.when(in_stored, F.col("s_created_at")).otherwise(now)
         return F.col(f"s_{column}")
 
-    merged = joined.select(*[pick(col).alias(col) for col in S.MART_COLUMNS if col != "record_id"],
-                           F.col("s_record_id").alias("record_id"), in_stored.alias(_IN_STORED))
-    # Both the kept and the inserted rows come from the join: run it once.
-    checkpoint_root(merged.sparkSession)
-    merged = merged.checkpoint(eager=True)
-    kept = merged.where(F.col(_IN_STORED)).select(*S.MART_COLUMNS)
-    inserted = merged.where(~F.col(_IN_STORED)).drop("record_id", _IN_STORED)
-    numbered = with_dense_ids(inserted, next_id_after(stored), stable=True)
-    return kept.unionByName(numbered.select(*S.MART_COLUMNS))
+    # Ids above all stored ones, apart from one another by the task and the place in it.
+    fresh_id = next_id_after(stored) + F.monotonically_increasing_id()
+    record_id = F.when(in_stored, F.col("s_record_id")).otherwise(fresh_id).alias("record_id")
+    return joined.select(record_id, *[pick(col).alias(col) for col in S.MART_COLUMNS if col != "record_id"])
 
 
 def stamp_audit(mart: DataFrame, now: dt.datetime, updated: Column) -> DataFrame:

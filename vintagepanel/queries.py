@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
-from vintagepanel.operators import checks, conform, membership, profiles, revisions, series, versions
-from vintagepanel.plans import jobs, mart, reconcile, upsert, views
+from vintagepanel.operators import checks, conform, membership, profiles, revisions, series, shapes, versions
+from vintagepanel.plans import jobs, mart, names, reconcile, salvage, upsert, views
 from vintagepanel.session import run_folder, table_path
 from vintagepanel.sources import catalog, snapshots, tables
 
@@ -324,6 +324,11 @@ def crisis_recovery(spark, data_dir):
     return series.crisis_recovery(versions.latest_version(history(spark, data_dir)))
 
 
+def trend_groups(spark, data_dir):
+    """Areas grouped by the shape of their series, and how far each lies from its group's mean."""
+    return shapes.trend_groups(versions.latest_version(history(spark, data_dir)))
+
+
 def condense_history(spark, data_dir):
     """The history as validity periods, written as a table and read back."""
     path = f"{run_folder(spark, 'condense-history')}/periods"
@@ -482,10 +487,16 @@ def replay_all_releases(spark, data_dir):
 
 
 def ensure_tables(spark, data_dir):
-    """Declare the layers and tables in a fresh catalog location."""
-    folder = run_folder(spark, "ensure_tables")
-    suffix = folder.rsplit("-", 1)[-1]
-    return catalog.ensure_tables(spark, folder, (f"raw_{suffix}", f"ods_{suffix}", f"dm_{suffix}"))
+    """History and stored mart of a warehouse, readable by name; what each name serves."""
+    wh = seeded_warehouse(spark, data_dir, "ensure_tables", with_mart=True)
+    return names.ensure_tables(spark, wh)
+
+
+def salvage_releases(spark, data_dir):
+    """The history after every landed release was loaded with its sound rows."""
+    wh = seeded_warehouse(spark, data_dir, "salvage_releases")
+    salvage.salvage_releases(spark, wh, raw(spark, data_dir))
+    return tables.read_history(spark, wh.history)
 
 
 def catalog_table_read(spark, data_dir):
