@@ -19,7 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
-from vintagepanel.operators import checks, conform, membership, profiles, revisions, series, shapes, versions
+from vintagepanel.operators import (
+    breaks,
+    checks,
+    conform,
+    membership,
+    profiles,
+    renames,
+    revisions,
+    series,
+    shapes,
+    versions,
+    vintages,
+)
 from vintagepanel.plans import jobs, mart, names, reconcile, salvage, upsert, views
 from vintagepanel.session import run_folder, table_path
 from vintagepanel.sources import catalog, snapshots, tables
@@ -329,6 +341,23 @@ def trend_groups(spark, data_dir):
     return shapes.trend_groups(versions.latest_version(history(spark, data_dir)))
 
 
+def trend_breaks(spark, data_dir):
+    """Per area, the stretches of years in which its rate followed one line."""
+    return breaks.trend_breaks(versions.latest_version(history(spark, data_dir)))
+
+
+def headline_vintages(spark, data_dir):
+    """Headline figures of every year as known at each release."""
+    rows = history(spark, data_dir)
+    releases = [r[0] for r in rows.select("load_date").distinct().orderBy("load_date").collect()]  # one a release
+    return vintages.headline_vintages(condense_history(spark, data_dir), releases)
+
+
+def resolve_names(spark, data_dir):
+    """Landed areas unknown by name, traced to known ones by code and by spelling."""
+    return renames.resolve_names(raw(spark, data_dir), history(spark, data_dir))
+
+
 def condense_history(spark, data_dir):
     """The history as validity periods, written as a table and read back."""
     path = f"{run_folder(spark, 'condense-history')}/periods"
