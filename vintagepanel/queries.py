@@ -32,7 +32,7 @@ from vintagepanel.operators import (
     versions,
     vintages,
 )
-from vintagepanel.plans import jobs, mart, names, reconcile, salvage, upsert, views
+from vintagepanel.plans import changes, jobs, mart, names, reconcile, salvage, upsert, views
 from vintagepanel.session import run_folder, table_path
 from vintagepanel.sources import catalog, snapshots, tables
 
@@ -521,6 +521,16 @@ def ensure_tables(spark, data_dir):
     return names.ensure_tables(spark, wh)
 
 
+def mart_change_feed(spark, data_dir):
+    """Every landed release carried into history and mart; the mart rows each one changed."""
+    feed = changes.MartFeed(spark, seeded_warehouse(spark, data_dir, "mart_change_feed"))
+    feed.start()
+    landed = raw(spark, data_dir)
+    for day in jobs.release_dates(landed):
+        feed.carry(landed, day)
+    return feed.changes()
+
+
 def salvage_releases(spark, data_dir):
     """The history after every landed release was loaded with its sound rows."""
     wh = seeded_warehouse(spark, data_dir, "salvage_releases")
