@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,8 +38,6 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 
 #: Buckets of hashed tag names and of hashed words, and further measures.
 PATH_SIZE, WORD_SIZE, MEASURES = 512, 16, 5
-#: Elements around a block that count: the outermost and the innermost ones.
-_OUTER, _INNER = 6, 10
 
 
 @dataclass
@@ -76,15 +75,25 @@ def page_blocks(page: str) -> list[Block]:
     """The visible blocks of text of a page, in order, with references decoded."""
     blocks: list[Block] = []
     open_tags: list[tuple[str, tuple[int, ...]]] = []
+    open_names: Counter[str] = Counter()
+    around: Counter[int] = Counter()  # names of all elements around, each with how many have it
     pieces: list[str] = []
     linked = in_link = 0
 
+    def leave() -> str:
+        tag, names = open_tags.pop()
+        open_names[tag] -= 1
+        for n in names:
+            around[n] -= 1
+            if not around[n]:
+                del around[n]
+        return tag
+
     def finish() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            around = open_tags if len(open_tags) <= _OUTER + _INNER else open_tags[:_OUTER] + open_tags[-_INNER:]
-            blocks.append(Block(text, tuple({n for _, names in around for n in names}), linked))
+            blocks.append(Block(text, tuple(around), linked))
         pieces.clear()
         linked = 0
 
@@ -107,14 +116,15 @@ def page_blocks(page: str) -> list[Block]:
         if tag in _VOID:
             continue
         if m["close"]:
-            for k in range(len(open_tags) - 1, max(-1, len(open_tags) - 200), -1):
-                if open_tags[k][0] == tag:
-                    del open_tags[k:]
-                    break
+            while open_names[tag] and leave() != tag:
+                pass
         else:
             if open_tags and tag in ("p", "li") and open_tags[-1][0] == tag:
-                open_tags.pop()
-            open_tags.append((tag, _element_names(tag, m["attributes"] or "")))
+                leave()
+            names = _element_names(tag, m["attributes"] or "")
+            open_tags.append((tag, names))
+            open_names[tag] += 1
+            around.update(names)
     if at < len(page):
         pieces.append(html.unescape(page[at:]))
     finish()
