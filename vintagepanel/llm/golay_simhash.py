@@ -190,4 +190,6 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     prints = described.groupBy("bits").agg(F.min("doc_id").alias("first_doc"))
     roots = connected(_links(prints.where("first_doc IS NOT NULL")))
     classes = prints.join(roots, F.col("first_doc") == F.col("id"), "left").select("bits", F.coalesce("root", "first_doc").alias("component_id"))
+    # Written first, so that the join alone is left to split where one fingerprint has very many documents.
+    classes = stored(classes, "fingerprint-classes")
     return described.join(classes, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
