@@ -16,7 +16,7 @@ import pytest
 
 from vintagepanel.session import build_session
 
-TABLES = ("rate_history", "raw_extract", "rate_mart")
+TABLES = ("rate_history", "raw_extract", "rate_mart", "area_members")
 
 
 def data_dir(scale: str = "sf0.01") -> str:

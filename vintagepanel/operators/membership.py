@@ -9,6 +9,20 @@ from vintagepanel import schemas as S
 from vintagepanel.functions import columns as C
 
 
+def covered_years(members: DataFrame, yearly: DataFrame, value: str) -> DataFrame:
+    """``value`` of every member area in each year that an aggregate covers it, once a year.
+
+    ``yearly`` has ``member_entity``, ``year`` and ``value``, one row a member and year.
+    """
+    covered = (F.col("year") >= F.col("from_year")) & (F.col("to_year").isNull() | (F.col("year") <= F.col("to_year")))
+    return (
+        members.join(yearly, "member_entity")
+        .where(covered)
+        .groupBy("aggregate_entity", "member_entity", "year")
+        .agg(F.first(value).alias(value))
+    )
+
+
 def aggregate_consistency(newest: DataFrame, members: DataFrame) -> DataFrame:
     """Compare each aggregate's yearly rate with the mean and range of its members.
 
@@ -68,13 +82,7 @@ def regional_differences(newest: DataFrame, members: DataFrame) -> DataFrame:
     half of all areas is no hot key.
     """
     rates = newest.select(F.col("entity").alias("member_entity"), "year", F.col(S.RATE).alias("rate"))
-    covered = (F.col("year") >= F.col("from_year")) & (F.col("to_year").isNull() | (F.col("year") <= F.col("to_year")))
-    yearly = (
-        members.join(rates, "member_entity")
-        .where(covered)
-        .groupBy("aggregate_entity", "member_entity", "year")
-        .agg(F.first("rate").alias("rate"))
-    )
+    yearly = covered_years(members, rates, "rate")
     in_order = Window.partitionBy("aggregate_entity", "member_entity").orderBy("year")
     mean = lambda value: F.sum(value).cast("double") / F.count(value)
     by_member = (

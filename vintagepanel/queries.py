@@ -20,15 +20,19 @@ from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
 from vintagepanel.operators import (
+    adjustment,
     breaks,
     checks,
+    components,
     conform,
+    forecasts,
     membership,
     profiles,
     renames,
     revisions,
     series,
     shapes,
+    suspects,
     versions,
     vintages,
 )
@@ -331,6 +335,28 @@ def regional_differences(spark, data_dir):
     return membership.regional_differences(versions.latest_version(history(spark, data_dir)), members)
 
 
+def change_components(spark, data_dir):
+    """Yearly changes of member areas, split into global, regional and local parts."""
+    members = spark.read.parquet(table_path(data_dir, "area_members"))
+    return components.change_components(versions.latest_version(history(spark, data_dir)), members)
+
+
+def reconcile_aggregates(spark, data_dir):
+    """All current rates, adjusted so that each aggregate area's is the mean of its members'."""
+    members = spark.read.parquet(table_path(data_dir, "area_members"))
+    return adjustment.reconcile_aggregates(versions.latest_version(history(spark, data_dir)), members)
+
+
+def forecast_rates(spark, data_dir):
+    """Every area's rate in the next three years with a range, and the same three years earlier as a trial."""
+    return forecasts.forecast_rates(versions.latest_version(history(spark, data_dir)))
+
+
+def suspect_rates(spark, data_dir):
+    """Delivered rates that can't be right, with the value expected and the one to show instead."""
+    return suspects.suspect_rates(history(spark, data_dir))
+
+
 def crisis_recovery(spark, data_dir):
     """Per area and crisis: rate before, peak, rise and year of recovery."""
     return series.crisis_recovery(versions.latest_version(history(spark, data_dir)))
