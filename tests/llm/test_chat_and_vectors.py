@@ -23,6 +23,30 @@ def test_conversations_are_read_back_whole(spark):
     assert len(back[None].turns) == 1
 
 
+def test_repeated_turns_fit_the_budget(spark):
+    # Made-up turns: one takes more than a whole window, the others a few tokens each; a token is a character here.
+    sizes = [5, 30, 20, 300, 10, 25, 40, 30, 10, 1, 1, 60, 45, 5, 20]
+    rows = [(1, k, "system" if k == 0 else ("assistant", "user")[k % 2], chr(97 + k) * size, None) for k, size in enumerate(sizes)]
+    for history in (0, 2, 4):
+        windows = chat_windows.training_windows(spark.createDataFrame(rows, TURNS), budget=100, history=history, tokens=F.char_length)
+        found = windows.withColumn("turns", chat_windows.read_turns(F.col("formatted"))).orderBy("window").collect()
+        begin = 0
+        for w in found:
+            texts = [t.text for t in w.turns]
+            context, new = texts[: w.context_turns], texts[w.context_turns :]
+            assert new == [r[3] for r in rows[begin : begin + len(new)]]
+            want, room = [], 100 - sum(map(len, new)) - (sizes[0] if begin else 0)
+            for r in reversed(rows[max(1, begin - history) : begin]):
+                room -= len(r[3])
+                if room < 0:
+                    break
+                want.insert(0, r[3])
+            assert context == ([rows[0][3]] if begin else []) + want
+            begin += len(new)
+        assert begin == len(rows)
+        assert len(found) > 3
+
+
 def test_neighbours_against_brute_force(spark):
     x = np.random.default_rng(3).standard_normal((400, 16))
     x[7] = x[8]

@@ -2,7 +2,7 @@
 
 Running sums of turn tokens cut a conversation at turn boundaries into windows
 of bounded size. Every window starts with the conversation's system turn,
-repeats the last few turns of the window before it, and then has its new
+repeats the last few turns before it as far as they fit, and then has its new
 turns. Only the texts of new assistant turns are targets: each is under the
 loss mask of exactly one window.
 
@@ -45,7 +45,9 @@ def training_windows(turns: DataFrame, budget: int = 2048, history: int = 2, tok
     (``start`` and ``end`` offsets in characters of the texts to learn from)
     and ``context_turns``, the number of leading turns that an earlier window
     has had. New turns of a window start within half of ``budget`` tokens, so
-    they fit it unless one of them exceeds the other half by itself.
+    they fit it unless one of them exceeds the other half by itself. Up to
+    ``history`` earlier turns are repeated, the nearest first, while the whole
+    window stays within ``budget``.
 
     Turns go by number, NULL first; ties go by role and text, and a row that
     occurs twice is two turns. A NULL role or text is an empty one. Other
@@ -70,7 +72,7 @@ def training_windows(turns: DataFrame, budget: int = 2048, history: int = 2, tok
     places = F.array_distinct(F.concat(F.array("window"), ahead))
     is_system = (F.col("at") == 1) & (F.col("role") == "system")
     rows = rows.withColumn("places", F.when(is_system, F.array("window")).otherwise(places)).select(
-        "conv_id", "at", "role", "text", "opening", F.col("window").alias("own"), F.explode("places").alias("window")
+        "conv_id", "at", "sum", "role", "text", "opening", F.col("window").alias("own"), F.explode("places").alias("window")
     )
 
     part = F.struct(
@@ -79,6 +81,8 @@ def training_windows(turns: DataFrame, budget: int = 2048, history: int = 2, tok
         (F.col("role") == "assistant").alias("answer"),
         F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(TEXT)).alias("head"),
         escaped(F.col("text")).alias("body"),
+        (F.col("sum") - tokens(F.col("text"))).alias("before"),
+        F.col("sum").alias("until"),
     )
     grouped = rows.groupBy("conv_id", "window").agg(F.sort_array(F.collect_list(part)).alias("parts"), F.first("opening").alias("opening"))
     system = F.struct(
@@ -87,8 +91,14 @@ def training_windows(turns: DataFrame, budget: int = 2048, history: int = 2, tok
         F.lit(False).alias("answer"),
         F.concat(F.lit(TURN), escaped(F.col("opening.role")), F.lit(TEXT)).alias("head"),
         escaped(F.col("opening.text")).alias("body"),
+        F.lit(0).cast("long").alias("before"),
+        tokens(F.col("opening.text")).alias("until"),
     )
     retained = (F.col("window") > 0) & (F.col("opening.role") == "system")
+    # Turns follow one another, so all from a repeated one to the window's last take the difference of two sums.
+    room = budget - F.when(retained, tokens(F.col("opening.text"))).otherwise(0)
+    fits = lambda p: p["new"] | (F.element_at("parts", -1)["until"] - p["before"] <= room)
+    grouped = grouped.withColumn("parts", F.filter("parts", fits))
     grouped = grouped.withColumn("parts", F.when(retained, F.concat(F.array(system), "parts")).otherwise(F.col("parts")))
 
     def place(a: Column, p: Column) -> Column:
