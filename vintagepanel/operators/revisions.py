@@ -60,11 +60,22 @@ def classify(history: DataFrame) -> DataFrame:
 
 
 def release_diff(history: DataFrame, load_date) -> DataFrame:
-    """One release against everything known before it, per observation."""
-    day = _date(load_date)
-    upto = history.where(F.col("load_date") <= F.lit(day))
-    diff = classify(upto).where(F.col("load_date") == F.lit(day))
-    return diff.select("entity", "year", "old_rate", "new_rate", "status", "delta")
+    """One release against everything known before it, per observation.
+
+    Only the newest earlier value counts, so the versions of an observation are
+    combined before the shuffle, without a window over them.
+    """
+    day = F.lit(_date(load_date))
+    rate, delivered = F.col(S.RATE), F.col("load_date") == day
+    known = F.when((F.col("load_date") < day) & rate.isNotNull(), F.col("load_date"))
+    pairs = (
+        history.where(F.col("load_date") <= day)
+        .groupBy("entity", "year")
+        .agg(F.max_by(rate, known).alias("old_rate"), F.max(F.when(delivered, rate)).alias("new_rate"), F.bool_or(delivered).alias("delivered"))
+        .where("delivered")
+    )
+    old, new = F.col("old_rate"), F.col("new_rate")
+    return pairs.select("entity", "year", "old_rate", "new_rate", _status(old, new).alias("status"), (new - old).alias("delta"))
 
 
 def revision_summary(history: DataFrame) -> DataFrame:
