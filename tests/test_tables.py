@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from vintagepanel import schemas as S
 from vintagepanel.plans import jobs
@@ -127,3 +128,28 @@ def test_cast_refuses_overflow(spark):
     fine = _raw(spark, [("2025-03-01", "A", "A", 2020, 2.0000005), ("2025-03-01", "B", "B", 2020, -2.0000005)])
     got = [r[S.RATE] for r in cast_to_history(conform(fine)).orderBy("entity").collect()]
     assert got == [D("2.000001"), D("-2.000001")]
+
+
+def test_releases_are_written_without_sorting_each_tasks_rows(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, seen, write = spark.conf.get(setting), {}, DataFrameWriter.parquet
+
+    def watched(self, path, *args, **kwargs):
+        seen[path] = int(spark.conf.get(setting))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    # Made-up releases, more in one task than it may hold open files.
+    days = [dt.date(2000 + k // 12, k % 12 + 1, 1) for k in range(150)]
+    rows = [(day, f"area {k}", None, 2020, D(k), RUN) for day in days for k in range(3)]
+    history = spark.createDataFrame(rows, S.HISTORY_SCHEMA).coalesce(1)
+    for path, store in (("new", tables.create_history), ("new", tables.append_rows), ("plain", lambda df, path: tables.write_releases(df, path, "overwrite"))):
+        path = str(tmp_path / path)
+        store(history, path)
+        assert seen.pop(path) > 1
+        assert spark.conf.get(setting) == before
+    assert sorted(map(tuple, tables.read_history(spark, str(tmp_path / "plain")).collect()), key=str) == sorted(rows, key=str)
+    assert tables.read_history(spark, str(tmp_path / "new")).count() == 2 * len(rows)
+    tables.replace_release(spark, str(tmp_path / "new"), history.where("load_date = '2000-01-01'"), "2000-01-01", str(tmp_path / "staged"))
+    assert seen[str(tmp_path / "new")] > 1
+    assert tables.read_history(spark, str(tmp_path / "new")).count() == 2 * len(rows) - 3

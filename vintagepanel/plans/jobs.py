@@ -301,13 +301,7 @@ def rebuild_history(
         valid = [d for d in chunk if d in verdicts and verdicts[d]["valid"]]
         if valid:
             typed = stamp_created(cast_to_history(rows.where(F.col("load_date").isin(valid))), stamp)
-            (
-                tables.by_release(typed)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("load_date")
-                .parquet(wh.history)
-            )
+            tables.write_releases(tables.by_release(typed), wh.history, "overwrite")
         progress = []
         for day in chunk:
             verdict = verdicts.get(day)

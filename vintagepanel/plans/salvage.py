@@ -72,13 +72,7 @@ def salvage_releases(spark: SparkSession, wh: Warehouse, raw: DataFrame, run_tim
     aside.write.parquet(f"{wh.report('quarantine')}/{run}")
     aside = spark.read.parquet(f"{wh.report('quarantine')}/{run}")
 
-    (
-        tables.by_release(stamp_created(loaded, run_time))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_date")
-        .parquet(wh.history)
-    )
+    tables.write_releases(tables.by_release(stamp_created(loaded, run_time)), wh.history, "overwrite")
     per_release = raw.groupBy("load_date").agg(F.count("*").alias("delivered"), F.count_if(F.col("year").isNull()).alias("dropped"))
     counts = loaded.groupBy(F.col("load_date").cast("string").alias("load_date")).agg(F.count("*").alias("loaded"))
     per_release = per_release.join(counts, "load_date", "left")
