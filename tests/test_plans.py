@@ -43,3 +43,11 @@ def test_scan_reads_only_needed_columns(spark):
 
     plan = _plan(approx_distinct_areas(history))
     assert "ReadSchema: struct<load_date:date,entity:string>" in plan
+
+
+def test_versions_are_dealt_out_before_they_are_combined(spark):
+    # The scan's tasks hold no table of area-years in memory.
+    for name in ("release_diff",):
+        plan = _plan(getattr(queries, name)(spark, data_dir("sf0.001")))
+        scan_side = plan[plan.rindex("Exchange hashpartitioning(entity"):]
+        assert "Aggregate" not in scan_side, name

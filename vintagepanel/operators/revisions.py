@@ -62,14 +62,17 @@ def classify(history: DataFrame) -> DataFrame:
 def release_diff(history: DataFrame, load_date) -> DataFrame:
     """One release against everything known before it, per observation.
 
-    Only the newest earlier value counts, so the versions of an observation are
-    combined before the shuffle, without a window over them.
+    Only the newest earlier value counts, so no window over the versions is needed.
+    Rows are dealt out by area first: a release holds an observation once, so
+    combining a task's rows before the shuffle would fill memory and save little.
     """
     day = F.lit(_date(load_date))
     rate, delivered = F.col(S.RATE), F.col("load_date") == day
     known = F.when((F.col("load_date") < day) & rate.isNotNull(), F.col("load_date"))
     pairs = (
         history.where(F.col("load_date") <= day)
+        .select("load_date", "entity", "year", S.RATE)
+        .repartition("entity")
         .groupBy("entity", "year")
         .agg(F.max_by(rate, known).alias("old_rate"), F.max(F.when(delivered, rate)).alias("new_rate"), F.bool_or(delivered).alias("delivered"))
         .where("delivered")
