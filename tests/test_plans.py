@@ -47,7 +47,7 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_versions_are_dealt_out_before_they_are_combined(spark):
     # The scan's tasks hold no table of area-years in memory.
-    for name in ("release_diff",):
+    for name in ("release_diff", "release_latency"):
         plan = _plan(getattr(queries, name)(spark, data_dir("sf0.001")))
         scan_side = plan[plan.rindex("Exchange hashpartitioning(entity"):]
         assert "Aggregate" not in scan_side, name

@@ -161,9 +161,11 @@ def release_latency(history: DataFrame) -> DataFrame:
     delivered it. One row per release that delivered at least one new
     area-year: ``first_deliveries``, ``min_lag_months``,
     ``max_lag_months`` and ``avg_lag_months`` (2 decimals, half away from
-    zero). A hash aggregation per area-year, then one per release.
+    zero). A hash aggregation per area-year, then one per release; rows are
+    dealt out by area first, as in :func:`release_diff`.
     """
-    firsts = history.groupBy("entity", "year").agg(F.min("load_date").alias("load_date"))
+    dealt = history.select("load_date", "entity", "year").repartition("entity")
+    firsts = dealt.groupBy("entity", "year").agg(F.min("load_date").alias("load_date"))
     lag = (F.year("load_date") - (F.col("year") + 1)) * 12 + F.month("load_date") - 1
     per_release = firsts.select("load_date", lag.alias("lag")).groupBy("load_date").agg(
         F.count(F.lit(1)).alias("first_deliveries"),
