@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 from conftest import data_dir
 
 from vintagepanel.operators.adjustment import reconcile_aggregates
@@ -117,3 +118,19 @@ def test_suspects_by_hand(spark):
         (day(2), "A", 2000, Decimal(130), "impossible", 6.5, True, Decimal(5)),
         (day(2), "A", 2001, Decimal(20), "out_of_line", 6.5, False, Decimal(7)),
     ]
+
+
+def test_solver_steps_broadcast_nothing(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(self, path, *args, **kwargs):
+        if "/product-" in path or "/state-" in path:
+            plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    latest = spark.createDataFrame([(e, 2020, Decimal(r)) for e, r in (("all", 9), ("a", 2), ("b", 4))], PANEL)
+    members = spark.createDataFrame([("all", "a", 2000, None), ("all", "b", 2000, None)], MEMBERS)
+    rates = {r.entity: r.adjusted_rate for r in reconcile_aggregates(latest, members).collect()}
+    assert rates["all"] == pytest.approx((rates["a"] + rates["b"]) / 2)
+    assert len(plans) > 2 and not any("Broadcast" in plan for plan in plans[1:])

@@ -36,7 +36,8 @@ def _weights(rates: DataFrame, members: DataFrame) -> DataFrame:
 def _corrections(system: DataFrame, misses: DataFrame, folder: str) -> DataFrame:
     """Solve ``system`` times ``x`` equals ``misses``; every step is a table under ``folder``.
 
-    A lost executor costs a part of one step. Only sums over all rows reach the driver.
+    A lost executor costs a part of one step. Only sums over all rows reach the driver:
+    merge joins keep small tables from being broadcast through it in every step.
     """
     spark = system.sparkSession
     key = ["aggregate_entity", "year"]
@@ -45,9 +46,9 @@ def _corrections(system: DataFrame, misses: DataFrame, folder: str) -> DataFrame
         state.write.parquet(f"{folder}/state-{step}")
         state = spark.read.parquet(f"{folder}/state-{step}")
         onward = state.select(F.col("aggregate_entity").alias("other"), "year", "p")
-        product = system.join(onward, ["other", "year"]).groupBy(*key).agg(F.sum(F.col("value") * F.col("p")).alias("q"))
+        product = system.join(onward.hint("merge"), ["other", "year"]).groupBy(*key).agg(F.sum(F.col("value") * F.col("p")).alias("q"))
         product.write.parquet(f"{folder}/product-{step}")
-        both = state.join(spark.read.parquet(f"{folder}/product-{step}"), key)
+        both = state.join(spark.read.parquet(f"{folder}/product-{step}").hint("merge"), key)
         total = lambda a, b: F.sum(F.col(a) * F.col(b)).alias(a + b)
         sums = both.agg(F.max(F.abs("r")).alias("worst"), total("r", "r"), total("p", "q"), total("r", "q"), total("q", "q")).first()
         if sums.worst is None or sums.worst <= TOLERANCE:
