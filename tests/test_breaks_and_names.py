@@ -71,3 +71,14 @@ def test_names_equal_comparing_all(spark):
         want.add((entity, code, landed.count((entity, code)), match, distance, by_code, match if by_code is None else by_code))
     rows = [tuple(r) for r in found.collect()]
     assert len(rows) == len(want) and set(rows) == want
+
+
+def test_names_with_a_common_ending_are_not_all_compared(spark):
+    # Made-up names that differ in their first half only.
+    pick = random.Random(3)
+    known = sorted({"".join(pick.choices("abcdefghij", k=10)) + " Municipality" for _ in range(400)})
+    landed = [(f"{name[:4]}x{name[4:]}",) for name in known[::20]]
+    pairs = renames.near_pairs(spark.createDataFrame(landed, "entity string"), spark.createDataFrame([(k,) for k in known], "entity string"))
+    compared = {(p.entity, p.known) for p in pairs.collect()}
+    assert {(entity, entity.replace("x", "")) for (entity,) in landed} <= compared
+    assert len(compared) < 5 * len(landed)
