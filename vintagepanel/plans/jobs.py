@@ -5,6 +5,7 @@ A warehouse is one root folder (on storage every executor can reach):
 ``raw/snapshots/load_date=D/``        landed releases (GZIP Parquet)
 ``ods/fct_unemployment/load_date=D/`` the history, partitioned by release
 ``dm/unemployment_analysis/version=N/`` the stored mart, one folder per upsert
+``dm/panel/version=N/``               the newest versions that the mart was built from
 ``dm/views/<name>/version=N/``        the three dashboard views
 ``reports/<name>/``                   counts and statistics that each load found
 ``_staging/``                         copies staged before a replacement
@@ -35,7 +36,8 @@ from vintagepanel.operators.checks import release_gate, violation_counts
 from vintagepanel.operators.conform import cast_to_history, conform, drop_missing_year, stamp_created
 from vintagepanel.operators.profiles import entity_stats, extract_profile, latest_rates, load_counts
 from vintagepanel.plans.mart import build_mart
-from vintagepanel.plans.upsert import mart_upsert
+from vintagepanel.plans.panel import mart_of, newest_panel
+from vintagepanel.plans.upsert import mart_upsert, partitioned_by_entity
 from vintagepanel.plans.views import dashboard_views
 from vintagepanel.sources import files
 from vintagepanel.sources import snapshots as snap
@@ -66,6 +68,10 @@ class Warehouse:
     def mart(self) -> str:
         return f"{self.root}/dm/unemployment_analysis"
 
+    @property
+    def panel(self) -> str:
+        return f"{self.root}/dm/panel"
+
     def view(self, name: str) -> str:
         return f"{self.root}/dm/views/{name}"
 
@@ -176,17 +182,17 @@ def publish_mart(
 ) -> DataFrame:
     """Build the mart from the whole history and upsert it as a new version.
 
-    ``history`` defaults to the warehouse's history table.
+    ``history`` defaults to the warehouse's history table. Its newest versions are
+    stored, so that the next run only looks at releases loaded since.
     """
-    if history is None:
-        history = tables.read_history(spark, wh.history)
-    computed = build_mart(history)
+    computed = mart_of(newest_panel(spark, wh.history, wh.panel)) if history is None else build_mart(history)
     if tables.latest_version_path(spark, wh.mart) is None:
         stored = spark.createDataFrame([], S.MART_SCHEMA)
     else:
-        stored = tables.read_mart(spark, wh.mart)
+        stored = tables.read_bucketed(spark, wh.mart, S.MART_SCHEMA)
     merged = mart_upsert(stored, computed, run_time or utc_now())
-    folder = tables.write_version(merged, wh.mart)
+    with partitioned_by_entity(spark):
+        folder = tables.write_bucketed(merged, wh.mart)
     return spark.read.schema(S.MART_SCHEMA).parquet(folder).select(*S.MART_COLUMNS)
 
 

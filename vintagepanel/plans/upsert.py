@@ -26,8 +26,10 @@ counts gives each partition its first id, and a row adds its position inside it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vintagepanel import schemas as S
@@ -86,6 +88,22 @@ def assign_record_ids(computed: DataFrame, stored: DataFrame) -> DataFrame:
     return ids.select("record_id", "entity", "year", "source_load_date")
 
 
+@contextmanager
+def partitioned_by_entity(spark: SparkSession) -> Iterator[None]:
+    """Writes in this block join rows where they are if both sides are partitioned by entity.
+
+    By default Spark shuffles both sides again by the whole key. An entity has few rows
+    (one a year and version), so its rows fit together in one partition.
+    """
+    name = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def mart_upsert(stored: DataFrame, computed: DataFrame, run_time: dt.datetime) -> DataFrame:
     """The stored mart after merging ``computed`` into it at ``run_time``.
 
