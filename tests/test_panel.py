@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vintagepanel import schemas as S
 from vintagepanel.operators.versions import latest_version
 from vintagepanel.plans import jobs
+from vintagepanel.plans.changes import MartFeed
 from vintagepanel.plans.mart import build_mart
 from vintagepanel.plans.panel import newest_panel
 from vintagepanel.sources import tables
@@ -56,6 +57,18 @@ def test_publishing_reads_only_releases_loaded_since(spark, tmp_path):
     assert _rows(now.select(*S.MART_BUSINESS_COLUMNS)) == want
 
 
+def test_feed_reads_only_releases_loaded_since(spark, tmp_path):
+    later = _release(spark, "2024-02-01", 40, 2.5)
+    whole = _loaded(spark, str(tmp_path / "whole"))
+    jobs.load_release(spark, whole, later, "2024-02-01", RUN)
+    wh = _loaded(spark, str(tmp_path / "carried"))
+    feed = MartFeed(spark, wh)
+    feed.start()
+    _spoil(wh, "2024-01-01")
+    assert feed.carry(later, "2024-02-01", RUN).valid
+    assert _rows(feed.mart()) == _rows(build_mart(tables.read_history(spark, whole.history)))
+
+
 def test_older_versions_count_again_after_a_release_is_replaced(spark, tmp_path):
     wh = _loaded(spark, str(tmp_path))
     for areas in (40, 20, 0):

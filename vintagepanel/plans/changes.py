@@ -1,13 +1,9 @@
 """The mart carried along release by release, handing on only what changed.
 
-A release touches some area-years. Their newest versions are picked again, from
-their own history rows alone, and the result is compared with the panel before. The
-yearly figures (mean, rank, percent rank) can only differ in years where something
-did, so only those years are computed again and compared row by row.
-
-The panel, the mart and the changes of every release are versioned tables. The panel
-is written last: a run that failed before finds the same differences again, and a
-change handed on twice does no harm, as it holds whole rows.
+After each release the mart is computed from the newest versions, which are carried
+along too (:mod:`vintagepanel.plans.panel`), and compared with the mart before. Every
+version of the mart marks its rows with what the release changed, and holds the removed
+ones once more. So the mart and its changes are written together or not at all.
 """
 
 from __future__ import annotations
@@ -16,35 +12,48 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vintagepanel import schemas as S
-from vintagepanel.operators.series import with_labels, with_previous
-from vintagepanel.operators.versions import latest_version
-from vintagepanel.operators.yearstats import with_year_statistics
 from vintagepanel.plans.jobs import LoadResult, Warehouse, load_release
+from vintagepanel.plans.panel import mart_of, newest_panel
+from vintagepanel.plans.upsert import partitioned_by_entity
 from vintagepanel.sources import tables
 
 KEY = ["entity", "year"]
-_VERSION = ["entity", "code", "year", S.RATE, "source_load_date"]
 #: Mart columns that a change can name.
 FIGURES = [c for c in S.MART_BUSINESS_COLUMNS if c not in KEY]
 CHANGE_COLUMNS = ["load_date", *KEY, "change", "changed_columns", *FIGURES]
+_TYPES = {f.name: f.dataType for f in S.MART_SCHEMA.fields} | {
+    "load_date": T.DateType(),
+    "change": T.StringType(),
+    "changed_columns": T.ArrayType(T.StringType()),
+}
+FEED_SCHEMA = T.StructType([T.StructField(c, _TYPES[c]) for c in CHANGE_COLUMNS])
 
 
-def differences(old: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows of two tables with one row a ``KEY`` that aren't the same in both.
+def compared(old: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
+    """All rows of two tables with one row a ``KEY``, with the new values and what differs.
 
-    ``change`` is ``added``, ``removed`` or ``changed``; ``changed_columns`` names what
-    differs, in order, for changed rows. The other columns hold the new values.
+    ``change`` is ``added``, ``removed``, ``changed`` or, for equal rows, NULL;
+    ``changed_columns`` names what differs, in order, for changed rows.
     """
     before = old.select(*KEY, F.struct(*columns).alias("before"))
     after = new.select(*KEY, F.struct(*columns).alias("after"))
     both = before.join(after, KEY, "full_outer")
     differ = [F.when(~F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")), F.lit(c)) for c in sorted(columns)]
-    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
-    named = F.when(F.col("before").isNotNull() & F.col("after").isNotNull(), F.array_compact(F.array(*differ)))
-    rows = both.select(*KEY, change.alias("change"), named.alias("changed_columns"), *[F.col(f"after.{c}").alias(c) for c in columns])
-    return rows.where("changed_columns IS NULL OR size(changed_columns) > 0")
+    named = F.array_compact(F.array(*differ))
+    change = (
+        F.when(F.col("before").isNull(), "added")
+        .when(F.col("after").isNull(), "removed")
+        .when(F.size(named) > 0, "changed")
+    )
+    return both.select(
+        *KEY,
+        change.alias("change"),
+        F.when(change == "changed", named).alias("changed_columns"),
+        *[F.col(f"after.{c}").alias(c) for c in columns],
+    )
 
 
 class MartFeed:
@@ -54,59 +63,36 @@ class MartFeed:
         self.spark, self.wh = spark, wh
         self.root = f"{wh.root}/dm/feed"
 
-    def _stored(self, rows: DataFrame, name: str) -> DataFrame:
-        return self.spark.read.schema(rows.schema).parquet(tables.write_version(rows, f"{self.root}/{name}"))
-
-    def _panel(self) -> DataFrame:
-        return tables.read_latest(self.spark, f"{self.root}/panel")
+    def _computed(self) -> DataFrame:
+        return mart_of(newest_panel(self.spark, self.wh.history, self.wh.panel))
 
     def mart(self) -> DataFrame:
         """The mart's business columns after the last release carried."""
-        return tables.read_latest(self.spark, f"{self.root}/mart").select(*S.MART_BUSINESS_COLUMNS)
+        rows = tables.read_bucketed(self.spark, self.root, FEED_SCHEMA)
+        return rows.where("change IS NULL OR change <> 'removed'").select(*S.MART_BUSINESS_COLUMNS)
 
     def changes(self) -> DataFrame:
         """All changes so far; applied in order of ``load_date`` they lead from the first mart to this one."""
-        return self.spark.read.parquet(f"{self.root}/changes").select(*CHANGE_COLUMNS)
+        versions = tables.committed_folders(self.spark, self.root)
+        return self.spark.read.schema(FEED_SCHEMA).parquet(*versions).where("change IS NOT NULL")
 
     def start(self) -> DataFrame:
         """Build the first mart from the whole history, without changes so far."""
-        panel = self._stored(with_labels(with_previous(latest_version(tables.read_history(self.spark, self.wh.history)))), "panel")
-        mart = self._stored(with_year_statistics(panel).select(*S.MART_BUSINESS_COLUMNS), "mart")
-        self._stored(differences(mart.limit(0), mart.limit(0), FIGURES).withColumn("load_date", F.lit(None).cast("date")), "changes")
-        return mart
+        unchanged = [F.lit(None).cast(_TYPES[c]).alias(c) for c in ("load_date", "change", "changed_columns")]
+        folder = tables.write_bucketed(self._computed().select("*", *unchanged).select(*CHANGE_COLUMNS), self.root)
+        return self.spark.read.schema(FEED_SCHEMA).parquet(folder).select(*S.MART_BUSINESS_COLUMNS)
 
     def carry(self, raw: DataFrame, load_date: str, run_time: dt.datetime | None = None) -> LoadResult:
         """Load one landed release and hand on what it changes in the mart.
 
         A rejected release changes nothing and hands nothing on.
         """
-        spark, day = self.spark, F.lit(load_date).cast("date")
-        held = tables.read_history(spark, self.wh.history).where(F.col("load_date") == day).select(*KEY)
-        staged = self.wh.staging("replaced-keys")
-        held.write.parquet(staged)
-        result = load_release(spark, self.wh, raw, load_date, run_time)
-        if not result.valid:
-            return result
-        history = tables.read_history(spark, self.wh.history)
-        touched = spark.read.schema(held.schema).parquet(staged).union(history.where(F.col("load_date") == day).select(*KEY)).distinct()
-        years = [r.year for r in touched.select("year").distinct().collect()]  # one row a year
-        again = latest_version(history.where(F.col("year").isin(years)).join(touched, KEY, "left_semi"))
-        old = self._panel()
-        kept = old.select(*_VERSION).join(touched, KEY, "left_anti")
-        panel = with_labels(with_previous(kept.unionByName(again)))
-        staged = self.wh.staging("panel")
-        panel.write.parquet(staged)
-        panel = spark.read.schema(panel.schema).parquet(staged)
-
-        moved = differences(old, panel, [c for c in panel.columns if c not in KEY])
-        years = [r.year for r in moved.select("year").distinct().collect()]
-        in_years = F.col("year").isin(years)
-        mart = self.mart()
-        new = with_year_statistics(panel.where(in_years)).select(*S.MART_BUSINESS_COLUMNS)
-        changes = differences(mart.where(in_years), new, FIGURES).withColumn("load_date", day)
-        self._stored(changes.select(*CHANGE_COLUMNS), "changes")
-        self._stored(mart.where(~in_years).unionByName(new), "mart")
-        self._stored(panel, "panel")
+        result = load_release(self.spark, self.wh, raw, load_date, run_time)
+        if result.valid:
+            rows = compared(self.mart(), self._computed(), FIGURES)
+            rows = rows.withColumn("load_date", F.lit(load_date).cast("date")).select(*CHANGE_COLUMNS)
+            with partitioned_by_entity(self.spark):
+                tables.write_bucketed(rows, self.root)
         return result
 
 
